@@ -25,8 +25,9 @@ def _bucketed(df: DataFrame, order_col: str, rows_per_bucket: int, max_buckets:
     if not n:
         return None
     n_buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    width = (hi - lo) // n_buckets + 1
-    return df.withColumn(_BUCKET, floor_div(F.col(order_col) - F.lit(lo), width))
+    width = min((hi - lo) // n_buckets + 1, 1 << 62)
+    # Dividing before subtracting never overflows 64 bits.
+    return df.withColumn(_BUCKET, floor_div(order_col, width) - F.lit(lo // width))
 
 
 def global_running(

@@ -46,7 +46,7 @@ def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000
     if not n:
         return 0, 1
     n_buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    return lo, (hi - lo) // n_buckets + 1
+    return lo, min((hi - lo) // n_buckets + 1, 1 << 62)
 
 
 def _combine(how: str, before: Column, local: Column) -> Column:
@@ -76,7 +76,8 @@ def keyed_running(
     """
     lo, width = bucket_width(df, order_cols[0], rows_per_bucket, max_buckets)
     vals = {f"_run_v{i}": s.value for i, s in enumerate(specs)}
-    tagged = df.withColumns({**vals, _B: floor_div(F.col(order_cols[0]) - F.lit(lo), width)})
+    # Dividing before subtracting never overflows 64 bits.
+    tagged = df.withColumns({**vals, _B: floor_div(order_cols[0], width) - F.lit(lo // width)})
     summary = tagged.groupBy(*keys, _B).agg(
         *[_SUMMARY[s.how](f"_run_v{i}").alias(f"_run_t{i}") for i, s in enumerate(specs)]
     )

@@ -11,11 +11,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from eventlens.sources import read_table
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def id_length(ids: pd.Series) -> pd.Series:
     """Number of Unicode code points of each text (blanks included)."""
     return ids.str.len().astype("Int32")
@@ -42,7 +43,9 @@ def scalar_udf_direct(readings: DataFrame) -> DataFrame:
 SCALAR_UDF_SQL = "SELECT seq, sensor_id, CAST(length(sensor_id) AS INTEGER) AS id_len FROM sensor_readings"
 
 
-@udtf(returnType="pos int, piece string", useArrow=True)
+@udtf(
+    returnType=StructType([StructField("pos", IntegerType()), StructField("piece", StringType())]), useArrow=True
+)
 class IdPieces:
     """Cut a sensor id at every '-': trailing empty pieces dropped, inner ones kept."""
 
@@ -84,7 +87,7 @@ SELECT seq, CAST(i AS INTEGER) AS pos, parts[i] AS piece FROM (SELECT seq, parts
 """
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def mean_of_partials(sums: pd.Series, counts: pd.Series) -> float:
     """Merge (sum, count) accumulators and finish with sum / count; null when the count is 0."""
     total = int(sums.dropna().astype("int64").sum())
