@@ -234,12 +234,26 @@ SQL_SESSION_SQL = _session_sql("ts", 2000, "CAST(sum(vc) AS BIGINT) AS vc_sum")
 
 
 def sessions(readings: DataFrame, time_col: str, gap_ms: int) -> DataFrame:
-    """Sessions per sensor on ``time_col`` closed by ``gap_ms`` of silence, with row counts."""
-    t = readings.select("sensor_id", millis_to_timestamp(time_col).alias("t"))
-    per = t.groupBy("sensor_id", F.session_window("t", f"{gap_ms} milliseconds").alias("s")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    """Sessions per sensor on ``time_col`` closed by more than ``gap_ms`` of silence, with row counts.
+
+    A reading opens a session when it comes more than ``gap_ms`` after the
+    sensor's previous reading; the session number is a running count of
+    openings.  Both are keyed running aggregates, so a sensor with a huge
+    share of readings is still spread over many tasks (a per-sensor
+    ``session_window`` would sort each sensor in one task).
+    """
+    rows = readings.select("seq", "sensor_id", F.col(time_col).alias("_t"))
+    step = keyed_running(rows, KEY, ["_t", "seq"], [Running("prev", "max", F.struct("_t", "seq"), inclusive=False)])
+    opens = F.col("prev").isNull() | (F.col("_t") - F.col("prev._t") > gap_ms)
+    numbered = keyed_running(step.withColumn("opens", opens), KEY, ["_t", "seq"],
+                             [Running("sid", "count", F.when(F.col("opens"), F.lit(1)))])
+    per = numbered.groupBy("sensor_id", "sid").agg(
+        F.min("_t").alias("s0"), F.max("_t").alias("s1"), F.count(F.lit(1)).alias("cnt")
+    )
+    return per.select(
+        "sensor_id", millis_to_timestamp("s0").alias("session_start"),
+        millis_to_timestamp(F.col("s1") + F.lit(gap_ms)).alias("session_end"), "cnt",
     )
-    return per.select("sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
 
 
 def event_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.functions import arrow_udtf, pandas_udf, udtf
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlens.sources import read_table
 
@@ -43,9 +43,9 @@ def scalar_udf_direct(readings: DataFrame) -> DataFrame:
 SCALAR_UDF_SQL = "SELECT seq, sensor_id, CAST(length(sensor_id) AS INTEGER) AS id_len FROM sensor_readings"
 
 
-@udtf(
-    returnType=StructType([StructField("pos", IntegerType()), StructField("piece", StringType())]), useArrow=True
-)
+# Row-at-a-time UDTFs exchange pickled rows; Arrow conversion per call
+# costs more than it saves for a handful of short output rows.
+@udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("piece", StringType())]), useArrow=False)
 class IdPieces:
     """Cut a sensor id at every '-': trailing empty pieces dropped, inner ones kept."""
 
@@ -72,6 +72,38 @@ def table_udf_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(TABLE_UDF_LATERAL_QUERY, readings=read_table(spark, data_dir, "sensor_readings"))
 
 
+@arrow_udtf(
+    returnType=StructType(
+        [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("piece", StringType())]
+    )
+)
+class IdPiecesBatch:
+    """Vectorized form over a table argument: whole Arrow batches of (seq, sensor_id) in, pieces out.
+
+    ``SELECT * FROM id_pieces_batch(TABLE(SELECT seq, sensor_id FROM readings))``
+    """
+
+    def eval(self, batch):
+        import pyarrow as pa
+
+        seqs, ids = batch.column("seq").to_pylist(), batch.column("sensor_id").to_pylist()
+        out_seq, out_pos, out_piece = [], [], []
+        for seq, sensor_id in zip(seqs, ids):
+            text = (sensor_id or "").rstrip("-")
+            if text:
+                for i, piece in enumerate(text.split("-"), start=1):
+                    out_seq.append(seq)
+                    out_pos.append(i)
+                    out_piece.append(piece)
+        yield pa.table(
+            {"seq": pa.array(out_seq, pa.int64()), "pos": pa.array(out_pos, pa.int32()), "piece": pa.array(out_piece, pa.string())}
+        )
+
+
+def register_id_pieces_batch(spark: SparkSession, name: str = "id_pieces_batch") -> None:
+    spark.udtf.register(name, IdPiecesBatch)
+
+
 def id_pieces_builtin(readings: DataFrame) -> DataFrame:
     """Built-in twin of the table function: JVM-side split and explode."""
     from eventlens.functions import split_keep_inner

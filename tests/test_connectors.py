@@ -81,3 +81,10 @@ def test_udfs_equal_builtins(spark):
     udfs.register_id_pieces(spark)
     lateral = spark.sql("SELECT r.seq, p.pos, p.piece FROM {r} r, LATERAL id_pieces(r.sensor_id) p", r=df)
     assert _rows(lateral, ["seq", "pos", "piece"]) == _rows(udfs.id_pieces_builtin(df), ["seq", "pos", "piece"])
+
+
+def test_batch_table_function_equals_lateral(spark):
+    df = _odd(spark)
+    udfs.register_id_pieces_batch(spark)
+    batch = spark.sql("SELECT * FROM id_pieces_batch(TABLE(SELECT seq, sensor_id FROM {r}))", r=df)
+    assert _rows(batch, ["seq", "pos", "piece"]) == _rows(udfs.id_pieces_builtin(df), ["seq", "pos", "piece"])
