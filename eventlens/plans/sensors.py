@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.running import Running, keyed_range_window, keyed_running
+from eventlens.functions import floor_div
+from eventlens.operators.running import Running, bucket_width, keyed_range_window, keyed_running
 from eventlens.operators.topk import top_k
 from eventlens.sources import read_table
 
@@ -522,7 +523,11 @@ SELECT sensor_id, vc, CAST(rnk AS INTEGER) AS rnk FROM (
 
 
 def _top3_scan(batches):
-    """Carry each sensor's three highest levels through rows sorted by (sensor, seq)."""
+    """Carry the three highest levels through rows sorted by (sensor, bucket, seq).
+
+    Each (sensor, bucket) starts from ``before``: the three highest levels
+    of the sensor's earlier buckets.
+    """
     import heapq
 
     import pandas as pd
@@ -530,9 +535,13 @@ def _top3_scan(batches):
     current, heap = None, []
     for pdf in batches:
         tops = []
-        for sensor, vc in zip(pdf["sensor_id"].tolist(), pdf["vc"].tolist()):
-            if sensor != current:
-                current, heap = sensor, []
+        for sensor, bucket, before, vc in zip(
+            pdf["sensor_id"].tolist(), pdf["_b"].tolist(), pdf["before"].tolist(), pdf["vc"].tolist()
+        ):
+            if (sensor, bucket) != current:
+                current = (sensor, bucket)
+                heap = [int(x) for x in before]
+                heapq.heapify(heap)
             if len(heap) < 3:
                 heapq.heappush(heap, vc)
             elif vc > heap[0]:
@@ -541,15 +550,27 @@ def _top3_scan(batches):
         yield pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "top3": tops})
 
 
-def running_top3_from(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """After every reading, the sensor's three highest levels so far, repeats kept.
+def running_top3_from(readings: DataFrame, k: int = 3, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """After every reading, the sensor's ``k`` highest levels so far, repeats kept.
 
-    Rows are hash-partitioned by sensor and sorted by (sensor, seq); one
-    pass per partition carries a three-element heap per sensor.
+    Two levels, as for the other running values: each (sensor, bucket of
+    seq) gets its own top k from built-ins (a group limit before the
+    exchange), the top k of all earlier buckets of the sensor is merged
+    from those small lists, and one pass per (sensor, bucket) carries a
+    k-element heap seeded with it.  A busy sensor is spread over its
+    buckets instead of one task.
     """
     levels = _levels(readings).select("seq", "sensor_id", "vc")
-    n = partitions or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = levels.repartition(n, "sensor_id").sortWithinPartitions("sensor_id", "seq")
+    lo, width = bucket_width(levels, "seq", rows_per_bucket)
+    tagged = levels.withColumn("_b", floor_div("seq", width) - F.lit(lo // width))
+    best = top_k(tagged, ["sensor_id", "_b"], [F.col("vc").desc(), F.col("seq").asc()], k)
+    per_bucket = best.groupBy("sensor_id", "_b").agg(F.collect_list("vc").alias("top"))
+    earlier = Window.partitionBy("sensor_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("top").over(earlier)), asc=False), 1, k)
+    seeds = per_bucket.select("sensor_id", "_b", merged.alias("before"))
+    n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (tagged.join(seeds, ["sensor_id", "_b"]).repartition(n, "sensor_id", "_b")
+               .sortWithinPartitions("sensor_id", "_b", "seq"))
     return ordered.mapInPandas(_top3_scan, "seq long, sensor_id string, top3 array<int>")
 
 

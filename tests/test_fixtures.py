@@ -102,3 +102,17 @@ def test_word_split_rules(spark):
     assert got == [(1, 1, "a"), (1, 2, ""), (1, 3, "b"), (4, 1, ""), (4, 2, "x\ty"), (5, 1, "\u00e9"), (5, 2, "e\u0301")]
     counts = {r.word: r.cnt for r in words.word_count_from(lines).collect()}
     assert counts == {"a": 1, "": 2, "b": 1, "x\ty": 1, "\u00e9": 1, "e\u0301": 1}
+
+
+def test_running_top3_across_many_buckets(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["s", "s", "t"]), i, rnd.choice([None, rnd.randint(-3, 9)]), 0) for i in range(120)]
+    got = {r.seq: list(r.top3) for r in sensors.running_top3_from(readings(spark, rows), rows_per_bucket=7).collect()}
+    seen: dict[str, list[int]] = {}
+    for seq, sensor, _, vc, _ in rows:
+        if vc is None:
+            continue
+        seen.setdefault(sensor, []).append(vc)
+        assert got[seq] == sorted(seen[sensor], reverse=True)[:3], seq
