@@ -70,8 +70,12 @@ def word_count_running_from(lines: DataFrame) -> DataFrame:
     # small next to the text, so one ordered window over it is cheap.
     files = lines.select("file_name").distinct()
     numbered_files = files.withColumn("_file_no", F.row_number().over(Window.orderBy("file_name")).cast("long"))
-    ordered = occ.join(numbered_files, "file_name")
-    counted = keyed_running(ordered, ["word"], ["_file_no", "file_name", "line_no", "pos"], [Running("cnt", "count", F.lit(1))])
+    # One 64-bit position per line (file number, then line number), so the
+    # buckets of a frequent word can split inside a large file too.
+    ordered = occ.join(numbered_files, "file_name").withColumn(
+        "_line_pos", F.col("_file_no") * F.lit(1 << 31) + F.col("line_no").cast("long")
+    )
+    counted = keyed_running(ordered, ["word"], ["_line_pos", "pos"], [Running("cnt", "count", F.lit(1))])
     return counted.select("file_name", "line_no", "pos", "word", F.col("cnt").cast("long").alias("cnt"))
 
 
