@@ -88,3 +88,40 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     query = (stream.writeStream.format("parquet").option("path", out_dir)
              .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def _sum_step(key, batches, state):
+    pdf = pd.concat(list(batches)).sort_values("seq")
+    base = state.get[0] if state.exists else 0
+    sums = base + pdf["vc"].astype("int64").cumsum()
+    state.update((int(sums.iloc[-1]),))
+    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc_sum": sums.to_numpy()})
+
+
+def running_sum_stream(readings: DataFrame) -> DataFrame:
+    """Streaming running total per sensor: the total so far is the sensor's state (64-bit)."""
+    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
+    return levels.groupBy("sensor_id").applyInPandasWithState(
+        _sum_step, "seq long, sensor_id string, vc_sum long", "total long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _first_seen_step(key, batches, state):
+    seen = set(json.loads(state.get[0])) if state.exists else set()
+    pdf = pd.concat(list(batches)).sort_values("seq")
+    fresh = pdf[~pdf["vc"].isin(seen)].drop_duplicates("vc", keep="first")
+    seen.update(int(v) for v in fresh["vc"])
+    state.update((json.dumps(sorted(seen)),))
+    yield pd.DataFrame(
+        {"seq": fresh["seq"].to_numpy(), "sensor_id": key[0], "vc": fresh["vc"].astype("int32").to_numpy(),
+         "ts": fresh["ts"].to_numpy()}
+    )
+
+
+def first_seen_stream(readings: DataFrame) -> DataFrame:
+    """Streaming first occurrence of every level per sensor; the levels seen are the state and never expire."""
+    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc", "ts")
+    return levels.groupBy("sensor_id").applyInPandasWithState(
+        _first_seen_step, "seq long, sensor_id string, vc int, ts long", "levels string", "append",
+        GroupStateTimeout.NoTimeout,
+    )
