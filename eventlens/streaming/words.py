@@ -16,7 +16,7 @@ from eventlens.functions import split_keep_inner
 from eventlens.streaming.epochs import path_exists
 
 
-def word_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def word_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     lines = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
              .text(source_dir))
     words = lines.select(F.explode(split_keep_inner("value", " ")).alias("word"))
@@ -33,7 +33,7 @@ def _publish(table_dir: str):
 
 
 def run_word_count(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1) -> None:
+                   max_files_per_trigger: int = 1000) -> None:
     """Process the files available now, then stop; call again later to resume."""
     counts = word_counts_stream(spark, source_dir, max_files_per_trigger)
     query = (counts.writeStream.outputMode("complete").foreachBatch(_publish(table_dir))
