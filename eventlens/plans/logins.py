@@ -142,8 +142,7 @@ def _runs_within(logins: DataFrame, gap: int, members: Column, stop: Column | No
     starts = logins.where(is_fail()).select("seq", "user_id", "event_time")
     later = logins.where(members).select("seq", "user_id", "event_time", "event_type")
     pairs = pairs_within(starts, later, KEY, "event_time", "seq", gap)
-    stop_col = None if stop is None else stop
-    return runs_from_pairs(pairs, "a_seq", "b_event_time", "b_seq", stop_col)
+    return runs_from_pairs(pairs, "a_seq", "b_event_time", "b_seq", stop)
 
 
 def pattern_times_or_more_from(logins: DataFrame, gap: int = 60) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from eventlens.plans import lateness, logins, orders, sensors, sensor_windows, words
 from eventlens.sources.schemas import LOGIN_EVENTS, ORDER_EVENTS, SENSOR_READINGS, WORD_LINES

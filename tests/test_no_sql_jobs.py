@@ -6,7 +6,6 @@ import datetime as dt
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from eventlens.plans import readings, sensor_windows, shop
 from eventlens.sources import read_table
