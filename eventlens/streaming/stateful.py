@@ -90,20 +90,12 @@ def run_to_files(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     query.awaitTermination()
 
 
-def _sum_step(key, batches, state):
-    pdf = pd.concat(list(batches)).sort_values("seq")
-    base = state.get[0] if state.exists else 0
-    sums = base + pdf["vc"].astype("int64").cumsum()
-    state.update((int(sums.iloc[-1]),))
-    yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "sensor_id": key[0], "vc_sum": sums.to_numpy()})
-
-
 def running_sum_stream(readings: DataFrame) -> DataFrame:
     """Streaming running total per sensor: the total so far is the sensor's state (64-bit)."""
-    levels = readings.where(F.col("vc").isNotNull()).select("seq", "sensor_id", "vc")
-    return levels.groupBy("sensor_id").applyInPandasWithState(
-        _sum_step, "seq long, sensor_id string, vc_sum long", "total long", "append", GroupStateTimeout.NoTimeout
-    )
+    from eventlens.streaming.keyed import keyed_scan_stream, running_total_step
+
+    rows = readings.select("seq", "sensor_id", "vc")
+    return keyed_scan_stream(rows, "sensor_id", "seq", running_total_step, "seq long, sensor_id string, vc_sum long")
 
 
 def _first_seen_step(key, batches, state):
