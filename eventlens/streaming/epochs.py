@@ -33,15 +33,22 @@ class EpochState:
         base = f"{self.root}/{name}"
         return base if epoch is None else f"{base}/epoch={epoch}"
 
-    def write(self, df: DataFrame, name: str, epoch: int | str) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, epoch))
+    def write(self, df: DataFrame, name: str, epoch: int | str, partition_by: str | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(name, epoch))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """Union of all epochs of ``name`` (empty with ``schema`` when nothing was written)."""
+        """Union of all epochs of ``name`` (empty with ``schema`` when nothing was written).
+
+        Partition columns written with ``partition_by`` come back as columns
+        (filter on them to skip whole folders); the epoch column is dropped.
+        """
         path = self.path(name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).drop("epoch")
+        return self.spark.read.parquet(path).drop("epoch")
 
     def frontier_before(self, epoch: int) -> int | None:
         """The frontier carried into ``epoch``: the one saved by the latest earlier epoch."""

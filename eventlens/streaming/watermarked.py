@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventlens.functions import floor_div
 from eventlens.operators.prefix import global_running
 from eventlens.streaming.epochs import EpochState
 
@@ -36,7 +37,9 @@ class WatermarkedJob:
     * ``keep(rows)``: rows (with ``prior_max``) stored for the results;
     * ``results(kept)``: batch results, with a ``_final`` column giving the
       frontier at which each result row can no longer change;
-    * ``horizon``: how far before the old frontier the results need rows.
+    * ``horizon``: how far before the old frontier the results need rows;
+    * ``folder_span``: kept rows are stored in folders of this much event
+      time (in the time column's unit), so reads skip old folders.
     """
 
     order_col: str
@@ -47,6 +50,12 @@ class WatermarkedJob:
     result_schema: StructType
     horizon: int
     advances: Column | None = None
+    folder_span: int = 86_400
+
+    @property
+    def folder_width(self) -> int:
+        """Time span of one kept-rows folder: coarse, and never narrower than the horizon."""
+        return max(self.folder_span, self.horizon)
 
 
 def _with_prior_max(batch: DataFrame, job: WatermarkedJob, carried: int | None) -> DataFrame:
@@ -58,8 +67,10 @@ def _with_prior_max(batch: DataFrame, job: WatermarkedJob, carried: int | None)
 def _emit(state: EpochState, job: WatermarkedJob, old: int | None, new: int | None, epoch) -> None:
     kept = state.read("kept", job.kept_schema)
     if old is not None:
-        kept = kept.where(F.col(job.time_col) >= F.lit(old - job.horizon))
-    res = job.results(kept)
+        lo = old - job.horizon
+        # The time-bucket folder filter skips old kept rows without opening them.
+        kept = kept.where((F.col("_tb") >= F.lit(lo // job.folder_width)) & (F.col(job.time_col) >= F.lit(lo)))
+    res = job.results(kept.drop("_tb"))
     ready = F.lit(True) if new is None else (F.col("_final") <= F.lit(new))
     fresh = F.lit(True) if old is None else (F.col("_final") > F.lit(old))
     state.write(res.where(ready & fresh), "out", epoch)
@@ -72,7 +83,8 @@ def process_epoch(batch: DataFrame, epoch: int, work_dir: str, job: WatermarkedJ
     carried = state.frontier_before(epoch)
     moving = batch if job.advances is None else batch.where(job.advances)
     annotated = _with_prior_max(moving, job, carried)
-    state.write(job.keep(annotated), "kept", epoch)
+    kept = job.keep(annotated).withColumn("_tb", floor_div(job.time_col, job.folder_width))
+    state.write(kept, "kept", epoch, partition_by="_tb")
     top = moving.agg(F.max(job.time_col)).first()[0]
     frontier = top if carried is None else (carried if top is None else max(carried, top))
     if frontier is not None:
