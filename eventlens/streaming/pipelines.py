@@ -75,3 +75,19 @@ def latest_unique_visitors(spark: SparkSession, work_dir: str) -> DataFrame:
         return spark.createDataFrame([(0,)], "uv_count long")
     latest = spark.read.parquet(path).orderBy(F.col("epoch").desc()).limit(1)
     return latest.select(F.col("uv_count").cast("long"))
+
+
+def run_broadcast_switch(readings: DataFrame, load_controls, work_dir: str) -> None:
+    """Route streaming readings by the control in force at their arrival.
+
+    ``load_controls()`` returns the control table as it stands; it is read
+    again for every micro-batch, so controls issued meanwhile take effect
+    without restarting the stream.
+    """
+    from eventlens.plans.readings import broadcast_switch_from
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        routed = broadcast_switch_from(batch, load_controls())
+        EpochState(batch.sparkSession, work_dir).write(routed, "out", epoch)
+
+    _run(readings, f"{work_dir}/checkpoint", handle)
