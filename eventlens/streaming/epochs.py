@@ -4,17 +4,13 @@ Every micro-batch (epoch) writes its outputs into folders named by the
 epoch id, replacing whatever a failed earlier attempt of the same epoch
 left.  A replayed epoch therefore rewrites the same content, and readers
 take the union of all epoch folders.  The carried frontier (the highest
-event time seen so far) is a one-row table per epoch.
+event time seen so far) is a one-line file per epoch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-FRONTIER_SCHEMA = StructType([StructField("frontier", LongType())])
-
+from pyspark.sql.types import StructType
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,15 +46,36 @@ class EpochState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path).drop("epoch")
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
     def frontier_before(self, epoch: int) -> int | None:
-        """The frontier carried into ``epoch``: the one saved by the latest earlier epoch."""
-        path = self.path("frontier")
-        if not path_exists(self.spark, path):
+        """The frontier carried into ``epoch``: the one saved by the latest earlier epoch.
+
+        Frontiers are one small text file per epoch, read and written through
+        the Hadoop file system API (no Spark job for a single number).
+        """
+        fs, folder = self._fs(self.path("frontier"))
+        if not fs.exists(folder):
+            return None
+        epochs = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+        earlier = [e for e in epochs if e < epoch]
+        if not earlier:
             return None
-        epochs = self.spark.read.parquet(path).where(F.col("epoch") < epoch)
-        row = epochs.orderBy(F.col("epoch").desc()).select("frontier").limit(1).collect()
-        return row[0]["frontier"] if row else None
+        _, p = self._fs(f"{self.path('frontier')}/{max(earlier)}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+        finally:
+            stream.close()
+        return None if text in ("", "null") else int(text)
 
     def save_frontier(self, epoch: int, frontier: int | None) -> None:
-        df = self.spark.createDataFrame([(frontier,)], FRONTIER_SCHEMA).coalesce(1)
-        df.write.mode("overwrite").parquet(self.path("frontier", epoch))
+        fs, p = self._fs(f"{self.path('frontier')}/{epoch}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(("null" if frontier is None else str(frontier)).encode("utf-8")))
+        finally:
+            out.close()

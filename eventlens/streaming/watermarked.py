@@ -81,11 +81,16 @@ def process_epoch(batch: DataFrame, epoch: int, work_dir: str, job: WatermarkedJ
     spark = batch.sparkSession
     state = EpochState(spark, work_dir)
     carried = state.frontier_before(epoch)
-    moving = batch if job.advances is None else batch.where(job.advances)
-    annotated = _with_prior_max(moving, job, carried)
-    kept = job.keep(annotated).withColumn("_tb", floor_div(job.time_col, job.folder_width))
-    state.write(kept, "kept", epoch, partition_by="_tb")
-    top = moving.agg(F.max(job.time_col)).first()[0]
+    # The micro-batch is read for its bounds, its running maximum and its
+    # kept rows; cache it once instead of reading the source three times.
+    moving = (batch if job.advances is None else batch.where(job.advances)).persist()
+    try:
+        annotated = _with_prior_max(moving, job, carried)
+        kept = job.keep(annotated).withColumn("_tb", floor_div(job.time_col, job.folder_width))
+        state.write(kept, "kept", epoch, partition_by="_tb")
+        top = moving.agg(F.max(job.time_col)).first()[0]
+    finally:
+        moving.unpersist()
     frontier = top if carried is None else (carried if top is None else max(carried, top))
     if frontier is not None:
         _emit(state, job, carried, frontier, epoch)
