@@ -11,10 +11,11 @@ Spark shuffles both sides on the bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import floor_div
+from eventlens.operators.prefix import global_running
 
 
 def asof_join(
@@ -29,11 +30,14 @@ def asof_join(
     """Left as-of join: every row with the control of greatest (time, order) at or before it.
 
     Control columns are added as they are; rows before the first control
-    get nulls.  The control side is meant to be a control stream (small
-    relative to the rows); its interval table is ordered by one window.
+    get nulls.  ``control_time`` and ``control_order`` must be integers.
     """
-    ordered = Window.orderBy(control_time, control_order)
-    intervals = controls.withColumn("_asof_to", F.lead(control_time).over(ordered))
+    # The next control's time is the minimum time among later controls: an
+    # exclusive running maximum of -time over the reversed order, computed
+    # with the bucketed global operator (no single-task window).
+    rev = controls.withColumns({"_asof_rt": -F.col(control_time), "_asof_ro": -F.col(control_order)})
+    nxt = global_running(rev, ["_asof_rt", "_asof_ro"], -F.col(control_time), "_asof_neg", how="max", inclusive=False)
+    intervals = nxt.withColumn("_asof_to", -F.col("_asof_neg")).drop("_asof_rt", "_asof_ro", "_asof_neg")
     hi_row = rows.agg(F.max(row_time)).first()[0]
     last_bucket = F.lit(0 if hi_row is None else hi_row // bucket)
     first_b = floor_div(control_time, bucket)
