@@ -15,6 +15,7 @@ from eventlens.functions import floor_div, millis_to_timestamp
 from eventlens.operators.prefix import global_running
 from eventlens.operators.windows import tumbling_start
 from eventlens.session import ensure_utc
+from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
 
@@ -128,6 +129,12 @@ def lateness_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return allowed_lateness_from(readings), late_side_output_from(readings)
 
 
+def write_lateness(readings: DataFrame, root: str) -> None:
+    """Window counts to ``<root>/counts``, too-late readings (side output) to ``<root>/too_late``."""
+    counts, late = lateness_outputs(readings)
+    write_outputs({"counts": counts, "too_late": late}, root)
+
+
 _CLASSIFIED = """
 WITH c AS (SELECT seq, sensor_id, ts, CAST(floor(ts / 5000.0) AS BIGINT) * 5000 AS ws,
                   max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequences import lookup, number_rows
+from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
 PAY_WINDOW_S = 900
@@ -45,6 +46,12 @@ def order_timeouts_outputs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out.where(F.col("status") == "paid"), out.where(F.col("status") == "timeout")
 
 
+def write_order_timeouts(events: DataFrame, root: str) -> None:
+    """Write paid orders to ``<root>/paid`` and the timed-out creates (side output) to ``<root>/timeout``."""
+    paid, timeouts = order_timeouts_outputs(events)
+    write_outputs({"paid": paid, "timeout": timeouts}, root)
+
+
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order creation with its payment status: paid within 15 minutes or timed out."""
     return order_timeouts_from(read_table(spark, data_dir, "order_events"))
@@ -94,8 +101,7 @@ def reconcile_payments_outputs(events: DataFrame, receipts: DataFrame) -> tuple[
 
 def write_reconciliation(outputs: tuple[DataFrame, DataFrame, DataFrame], root: str) -> None:
     """Write matched pairs and both kinds of unmatched rows as three tables under ``root``."""
-    for name, df in zip(("matched", "unmatched_payments", "unmatched_receipts"), outputs):
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    write_outputs(dict(zip(("matched", "unmatched_payments", "unmatched_receipts"), outputs)), root)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import strict_int, strict_long
 from eventlens.operators.asof import asof_join
 from eventlens.operators.prefix import global_running
+from eventlens.sinks.outputs import write_outputs, write_tagged
 from eventlens.sources import read_table
 
 WATCHED_SENSOR = "ws-900-00001"
@@ -61,7 +62,7 @@ def split_outputs_from(readings: DataFrame, threshold: int = 5) -> DataFrame:
 
 def write_split_outputs(tagged: DataFrame, root: str) -> None:
     """Write both outputs in one pass, one folder per output (``output=main``, ``output=side``)."""
-    tagged.write.mode("overwrite").partitionBy("output").parquet(root)
+    write_tagged(tagged, "output", root)
 
 
 def split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +152,12 @@ def sensor_line_ingest_outputs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_sensor_line_ingest(lines: DataFrame, root: str) -> None:
+    """Write typed readings to ``<root>/readings`` and rejected lines to ``<root>/rejects``."""
+    good, bad = sensor_line_ingest_outputs(lines)
+    write_outputs({"readings": good, "rejects": bad}, root)
+
+
 def sensor_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings parsed from raw sensor lines; malformed lines go to a reject output."""
     return sensor_line_ingest_outputs(read_table(spark, data_dir, "sensor_lines"))[0]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import floor_div
 from eventlens.operators.running import Running, bucket_width, keyed_range_window, keyed_running
 from eventlens.operators.topk import top_k
+from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
 KEY = ["sensor_id"]
@@ -293,6 +294,12 @@ def rising_alert_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings, rising_alert_from(readings)
 
 
+def write_rising_alert(readings: DataFrame, root: str) -> None:
+    """Readings to ``<root>/readings``, alerts (side output) to ``<root>/alerts``."""
+    main, alerts = rising_alert_outputs(readings)
+    write_outputs({"readings": main, "alerts": alerts}, root)
+
+
 RISING_ALERT_SQL = """
 WITH RECURSIVE r AS (
   SELECT sensor_id, seq, vc, arrival_ms, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS rn

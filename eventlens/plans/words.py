@@ -50,6 +50,12 @@ def word_count_from(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def word_count_files(spark: SparkSession, root: str) -> DataFrame:
+    """Word count over the text files below ``root``, read line by line (lines end at ``\n`` only)."""
+    lines = spark.read.option("recursiveFileLookup", True).text(root, lineSep="\n")
+    return word_count_from(lines.select(F.col("value").alias("line")))
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every word over all lines."""
     return word_count_from(read_table(spark, data_dir, "word_lines"))

@@ -122,7 +122,9 @@ def order_timeouts_job(limit: int = 900, delay: int = 2) -> WatermarkedJob:
     """Order payment watch; rows more than ``delay`` behind the frontier are dropped.
 
     A paid create is final once its payment is at or behind the watermark;
-    any create is final once its whole payment window is.
+    any create is final once its whole payment window is.  Paid orders and
+    timed-out creates go to separate destinations (``status=paid`` and the
+    side output ``status=timeout``).
     """
 
     def results(kept: DataFrame) -> DataFrame:
@@ -140,4 +142,5 @@ def order_timeouts_job(limit: int = 900, delay: int = 2) -> WatermarkedJob:
             ("pay_seq", LongType()), ("pay_time", LongType()),
         ),
         horizon=limit + delay,
+        output_tag="status",
     )

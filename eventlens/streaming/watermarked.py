@@ -39,7 +39,9 @@ class WatermarkedJob:
       frontier at which each result row can no longer change;
     * ``horizon``: how far before the old frontier the results need rows;
     * ``folder_span``: kept rows are stored in folders of this much event
-      time (in the time column's unit), so reads skip old folders.
+      time (in the time column's unit), so reads skip old folders;
+    * ``output_tag``: a result column whose values name separate output
+      destinations (for example a main and a side output).
     """
 
     order_col: str
@@ -51,6 +53,7 @@ class WatermarkedJob:
     horizon: int
     advances: Column | None = None
     folder_span: int = 86_400
+    output_tag: str | None = None
 
     @property
     def folder_width(self) -> int:
@@ -73,7 +76,7 @@ def _emit(state: EpochState, job: WatermarkedJob, old: int | None, new: int | No
     res = job.results(kept.drop("_tb"))
     ready = F.lit(True) if new is None else (F.col("_final") <= F.lit(new))
     fresh = F.lit(True) if old is None else (F.col("_final") > F.lit(old))
-    state.write(res.where(ready & fresh), "out", epoch)
+    state.write(res.where(ready & fresh), "out", epoch, partition_by=job.output_tag)
 
 
 def process_epoch(batch: DataFrame, epoch: int, work_dir: str, job: WatermarkedJob) -> None:
@@ -121,6 +124,7 @@ def finish(spark: SparkSession, work_dir: str, job: WatermarkedJob) -> None:
 
 
 def results(spark: SparkSession, work_dir: str, job: WatermarkedJob) -> DataFrame:
-    """Everything the job emitted, over all epochs."""
+    """Everything the job emitted, over all epochs and output destinations."""
     schema = StructType([*job.result_schema.fields, StructField("_final", LongType())])
-    return EpochState(spark, work_dir).read("out", schema).drop("_final")
+    out = EpochState(spark, work_dir).read("out", schema)
+    return out.select(*[f.name for f in job.result_schema.fields])

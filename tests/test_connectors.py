@@ -88,3 +88,27 @@ def test_batch_table_function_equals_lateral(spark):
     udfs.register_id_pieces_batch(spark)
     batch = spark.sql("SELECT * FROM id_pieces_batch(TABLE(SELECT seq, sensor_id FROM {r}))", r=df)
     assert _rows(batch, ["seq", "pos", "piece"]) == _rows(udfs.id_pieces_builtin(df), ["seq", "pos", "piece"])
+
+
+def test_word_count_reads_files_line_by_line(spark):
+    from eventlens.plans import words
+
+    root = os.path.join(tempfile.mkdtemp(prefix="wc-"), "files")
+    os.makedirs(os.path.join(root, "a"))
+    with open(os.path.join(root, "a", "one.txt"), "w", newline="") as fh:
+        fh.write("x  y\n\ny x\r\n")
+    with open(os.path.join(root, "two.txt"), "w", newline="") as fh:
+        fh.write("x")
+    got = {r.word: r.cnt for r in words.word_count_files(spark, root).collect()}
+    assert got == {"x": 2, "": 1, "y": 2, "x\r": 1}
+
+
+def test_side_output_writers(spark):
+    from eventlens.plans import orders
+    from eventlens.sources.schemas import ORDER_EVENTS
+
+    ev = spark.createDataFrame([(1, 7, "create", "", 0), (2, 7, "pay", "t", 10), (3, 8, "create", "", 0)], ORDER_EVENTS)
+    root = tempfile.mkdtemp(prefix="out-")
+    orders.write_order_timeouts(ev, root)
+    assert [r.create_seq for r in spark.read.parquet(f"{root}/paid").collect()] == [1]
+    assert [r.create_seq for r in spark.read.parquet(f"{root}/timeout").collect()] == [3]
