@@ -8,10 +8,11 @@ folding, no Unicode normalisation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import split_keep_inner
+from eventlens.operators.prefix import global_running
 from eventlens.operators.running import Running, keyed_running
 from eventlens.sources import read_table
 
@@ -72,10 +73,13 @@ def word_count_running_from(lines: DataFrame) -> DataFrame:
     over many tasks instead of one.
     """
     occ = flat_map_words_from(lines)
-    # Files are numbered in name order; the list of distinct file names is
-    # small next to the text, so one ordered window over it is cheap.
-    files = lines.select("file_name").distinct()
-    numbered_files = files.withColumn("_file_no", F.row_number().over(Window.orderBy("file_name")).cast("long"))
+    # Files are numbered in name order without a single-task window: a
+    # distributed sort gives increasing ids, a reliable checkpoint pins them
+    # (ids depend on partitioning, so they must not be recomputed), and the
+    # bucketed running count turns them into ranks 1, 2, 3, ...
+    files = lines.select("file_name").distinct().orderBy("file_name")
+    ids = files.withColumn("_file_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    numbered_files = global_running(ids, ["_file_id"], F.lit(1).cast("long"), "_file_no").select("file_name", "_file_no")
     # One 64-bit position per line (file number, then line number), so the
     # buckets of a frequent word can split inside a large file too.
     ordered = occ.join(numbered_files, "file_name").withColumn(
