@@ -1,4 +1,4 @@
-"""Per-event-watermark streaming jobs: hot items, hourly visitors, login bursts, order watch.
+"""Per-event-watermark streaming jobs: hot items, hourly views and visitors, sensor windows, login bursts, order watch.
 
 Each factory returns a ``WatermarkedJob`` for ``run_watermarked``.  Their
 results equal the batch jobs over the rows that were not dropped as late.
@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from eventlens.functions import floor_div, seconds_to_timestamp
+from eventlens.functions import floor_div, millis_to_timestamp, seconds_to_timestamp
 from eventlens.operators.topk import top_k
 from eventlens.plans.logins import login_failure_bursts_from
 from eventlens.plans.orders import order_timeouts_from
@@ -144,3 +144,64 @@ def order_timeouts_job(limit: int = 900, delay: int = 2) -> WatermarkedJob:
         horizon=limit + delay,
         output_tag="status",
     )
+
+
+def hourly_page_views_job(delay: int = 5, hour: int = 3600) -> WatermarkedJob:
+    """Page views per hour; only page views move event time (watermark after the filter)."""
+
+    def keep(rows: DataFrame) -> DataFrame:
+        end = (floor_div("ts", hour) + 1) * F.lit(hour)
+        ok = F.col("prior_max").isNull() | (F.col("prior_max") < end + F.lit(delay))
+        return rows.where(ok).select("log_pos", "ts")
+
+    def results(kept: DataFrame) -> DataFrame:
+        per = kept.groupBy(floor_div("ts", hour).alias("h")).agg(F.count(F.lit(1)).alias("pv_count"))
+        return per.select(
+            seconds_to_timestamp(F.col("h") * F.lit(hour)).alias("window_start"),
+            seconds_to_timestamp((F.col("h") + 1) * F.lit(hour)).alias("window_end"),
+            "pv_count", ((F.col("h") + 1) * F.lit(hour) + F.lit(delay)).alias("_final"),
+        )
+
+    return WatermarkedJob(
+        order_col="log_pos", time_col="ts", keep=keep,
+        kept_schema=_fields(("log_pos", LongType()), ("ts", LongType())),
+        results=results,
+        result_schema=_fields(("window_start", TimestampType()), ("window_end", TimestampType()), ("pv_count", LongType())),
+        horizon=hour + delay,
+        advances=F.col("behavior") == "pv",
+    )
+
+
+def event_tumbling_job(size: int = 5000, delay: int = 3000) -> WatermarkedJob:
+    """Readings per sensor and event-time window of ``size`` ms with a ``delay`` ms watermark.
+
+    A reading counts in its window (end ``e``) unless an earlier arrival of
+    any sensor had event time ``>= e + delay``.
+    """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        end = floor_div("ts", size) * F.lit(size) + F.lit(size)
+        ok = F.col("prior_max").isNull() | (F.col("prior_max") < end + F.lit(delay))
+        return rows.where(ok).select("seq", "sensor_id", "ts")
+
+    def results(kept: DataFrame) -> DataFrame:
+        per = kept.groupBy("sensor_id", (floor_div("ts", size) * F.lit(size)).alias("ws")).agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+        return per.select(
+            "sensor_id", millis_to_timestamp("ws").alias("window_start"),
+            millis_to_timestamp(F.col("ws") + F.lit(size)).alias("window_end"), "cnt",
+            (F.col("ws") + F.lit(size + delay)).alias("_final"),
+        )
+
+    return WatermarkedJob(
+        order_col="seq", time_col="ts", keep=keep,
+        kept_schema=_fields(("seq", LongType()), ("sensor_id", StringType()), ("ts", LongType())),
+        results=results,
+        result_schema=_fields(
+            ("sensor_id", StringType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
+            ("cnt", LongType()),
+        ),
+        horizon=size + delay,
+        folder_span=86_400_000,
+    )
