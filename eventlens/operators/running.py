@@ -68,13 +68,16 @@ def keyed_running(
     specs: list[Running],
     rows_per_bucket: int = 1_000_000,
     max_buckets: int = 100_000,
+    bounds: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add one column per spec: the running aggregate within each key in ``order_cols`` order.
 
     ``order_cols`` must order the rows of a key totally; its first column
-    must be an integer and is the one cut into buckets.
+    must be an integer and is the one cut into buckets.  ``bounds``
+    (origin, width) from ``bucket_width`` lets chained scans over the same
+    rows skip the sizing pass.
     """
-    lo, width = bucket_width(df, order_cols[0], rows_per_bucket, max_buckets)
+    lo, width = bounds or bucket_width(df, order_cols[0], rows_per_bucket, max_buckets)
     vals = {f"_run_v{i}": s.value for i, s in enumerate(specs)}
     # Dividing before subtracting never overflows 64 bits.
     tagged = df.withColumns({**vals, _B: floor_div(order_cols[0], width) - F.lit(lo // width)})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import floor_div, millis_to_timestamp, seconds_to_timestamp
-from eventlens.operators.running import Running, keyed_running
+from eventlens.operators.running import Running, bucket_width, keyed_running
 from eventlens.operators.windows import sliding_sums, tumbling_start
 from eventlens.session import ensure_utc
 from eventlens.sources import read_table
@@ -243,10 +243,13 @@ def sessions(readings: DataFrame, time_col: str, gap_ms: int) -> DataFrame:
     ``session_window`` would sort each sensor in one task).
     """
     rows = readings.select("seq", "sensor_id", F.col(time_col).alias("_t"))
-    step = keyed_running(rows, KEY, ["_t", "seq"], [Running("prev", "max", F.struct("_t", "seq"), inclusive=False)])
+    bounds = bucket_width(rows, "_t")
+    step = keyed_running(
+        rows, KEY, ["_t", "seq"], [Running("prev", "max", F.struct("_t", "seq"), inclusive=False)], bounds=bounds
+    )
     opens = F.col("prev").isNull() | (F.col("_t") - F.col("prev._t") > gap_ms)
     numbered = keyed_running(step.withColumn("opens", opens), KEY, ["_t", "seq"],
-                             [Running("sid", "count", F.when(F.col("opens"), F.lit(1)))])
+                             [Running("sid", "count", F.when(F.col("opens"), F.lit(1)))], bounds=bounds)
     per = numbered.groupBy("sensor_id", "sid").agg(
         F.min("_t").alias("s0"), F.max("_t").alias("s1"), F.count(F.lit(1)).alias("cnt")
     )
@@ -285,9 +288,14 @@ def dynamic_gap_session_from(readings: DataFrame) -> DataFrame:
         "seq", "sensor_id", "arrival_ms",
         (F.col("arrival_ms") + (F.pmod(F.col("vc"), F.lit(10)) + 1).cast("long") * 1000).alias("end_ms"),
     )
-    step = keyed_running(rows, KEY, ["arrival_ms", "seq"], [Running("reach", "max", F.col("end_ms"), inclusive=False)])
+    bounds = bucket_width(rows, "arrival_ms")
+    step = keyed_running(
+        rows, KEY, ["arrival_ms", "seq"], [Running("reach", "max", F.col("end_ms"), inclusive=False)], bounds=bounds
+    )
     step = step.withColumn("starts", F.col("reach").isNull() | (F.col("arrival_ms") > F.col("reach")))
-    numbered = keyed_running(step, KEY, ["arrival_ms", "seq"], [Running("sid", "count", F.when(F.col("starts"), F.lit(1)))])
+    numbered = keyed_running(
+        step, KEY, ["arrival_ms", "seq"], [Running("sid", "count", F.when(F.col("starts"), F.lit(1)))], bounds=bounds
+    )
     bounds = numbered.groupBy("sensor_id", "sid").agg(
         F.min("arrival_ms").alias("s0"), F.max("end_ms").alias("s1")
     )

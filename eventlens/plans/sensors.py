@@ -246,11 +246,13 @@ def rising_alert_from(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
     increasing levels, so they stay short.
     """
     levels = _levels(readings).select("seq", "sensor_id", "vc", "arrival_ms")
-    step = keyed_running(levels, KEY, ["seq"], [Running("prev", "max", F.struct("seq", "vc"), inclusive=False)])
+    bounds = bucket_width(levels, "seq")
+    step = keyed_running(
+        levels, KEY, ["seq"], [Running("prev", "max", F.struct("seq", "vc"), inclusive=False)], bounds=bounds
+    )
     step = step.withColumn("rise", F.col("prev").isNull() | (F.col("vc") > F.col("prev.vc")))
     seg = keyed_running(
-        step, KEY, ["seq"],
-        [Running("segment", "count", F.when(~F.col("rise"), F.lit(1)))],
+        step, KEY, ["seq"], [Running("segment", "count", F.when(~F.col("rise"), F.lit(1)))], bounds=bounds
     )
     # For every segment: its rising readings, and the arrival of the first
     # reading of the next segment (the non-rising reading that ends the run).
