@@ -12,10 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, object store), and the path."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 class EpochState:
@@ -38,18 +44,14 @@ class EpochState:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Union of all epochs of ``name`` (empty with ``schema`` when nothing was written).
 
-        Partition columns written with ``partition_by`` come back as columns
-        (filter on them to skip whole folders); the epoch column is dropped.
+        ``schema`` includes any column written with ``partition_by`` (filter
+        on it to skip whole folders); the epoch column is dropped.  Reading
+        with the schema also works when every epoch so far wrote no rows.
         """
         path = self.path(name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("epoch")
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+        return self.spark.read.schema(schema).parquet(path).drop("epoch")
 
     def frontier_before(self, epoch: int) -> int | None:
         """The frontier carried into ``epoch``: the one saved by the latest earlier epoch.
@@ -57,14 +59,14 @@ class EpochState:
         Frontiers are one small text file per epoch, read and written through
         the Hadoop file system API (no Spark job for a single number).
         """
-        fs, folder = self._fs(self.path("frontier"))
+        fs, folder = _fs(self.spark, self.path("frontier"))
         if not fs.exists(folder):
             return None
         epochs = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
         earlier = [e for e in epochs if e < epoch]
         if not earlier:
             return None
-        _, p = self._fs(f"{self.path('frontier')}/{max(earlier)}")
+        _, p = _fs(self.spark, f"{self.path('frontier')}/{max(earlier)}")
         stream = fs.open(p)
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
@@ -73,7 +75,7 @@ class EpochState:
         return None if text in ("", "null") else int(text)
 
     def save_frontier(self, epoch: int, frontier: int | None) -> None:
-        fs, p = self._fs(f"{self.path('frontier')}/{epoch}")
+        fs, p = _fs(self.spark, f"{self.path('frontier')}/{epoch}")
         out = fs.create(p, True)
         try:
             out.write(bytearray(("null" if frontier is None else str(frontier)).encode("utf-8")))

@@ -3,8 +3,8 @@
 A row meets the watermark of all rows that arrived before it: ``M``, the
 highest event time among earlier arrivals (any key).  Within a
 micro-batch ``M`` is a global running maximum in arrival order; across
-micro-batches the frontier (highest event time so far) is carried in an
-epoch-keyed table.  Rows the job keeps are stored per epoch; after every
+micro-batches the frontier (highest event time so far) is carried in a
+small file per epoch.  Rows the job keeps are stored per epoch; after every
 epoch the job recomputes its results over the recent kept rows (a bounded
 time horizon) with the batch operators and emits those that became final
 in this epoch -- no later row can change them any more.  When the input
@@ -67,8 +67,12 @@ def _with_prior_max(batch: DataFrame, job: WatermarkedJob, carried: int | None)
     return inner.withColumn("prior_max", prior).drop("_m_in")
 
 
+def _out_schema(job: WatermarkedJob) -> StructType:
+    return StructType([*job.result_schema.fields, StructField("_final", LongType())])
+
+
 def _emit(state: EpochState, job: WatermarkedJob, old: int | None, new: int | None, epoch) -> None:
-    kept = state.read("kept", job.kept_schema)
+    kept = state.read("kept", StructType([*job.kept_schema.fields, StructField("_tb", LongType())]))
     if old is not None:
         lo = old - job.horizon
         # The time-bucket folder filter skips old kept rows without opening them.
@@ -125,6 +129,5 @@ def finish(spark: SparkSession, work_dir: str, job: WatermarkedJob) -> None:
 
 def results(spark: SparkSession, work_dir: str, job: WatermarkedJob) -> DataFrame:
     """Everything the job emitted, over all epochs and output destinations."""
-    schema = StructType([*job.result_schema.fields, StructField("_final", LongType())])
-    out = EpochState(spark, work_dir).read("out", schema)
+    out = EpochState(spark, work_dir).read("out", _out_schema(job))
     return out.select(*[f.name for f in job.result_schema.fields])

@@ -68,3 +68,18 @@ def test_keyed_scan_count_windows_wait_across_batches(spark):
                               os.path.join(out, "w"), os.path.join(out, "ck"))
     got = [(r.window_no, r.first_seq, r.last_seq, r.ts_sum) for r in spark.read.parquet(os.path.join(out, "w")).collect()]
     assert got == [(1, 1, 3, 6)]
+
+
+def test_stream_whose_first_batches_keep_nothing(spark):
+    from eventlens.sources.schemas import USER_BEHAVIOR
+
+    src, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="job-")
+    job = jobs.hot_items_job()
+    _arrive(spark, src, [(1, 1, 10, 1, "cart", 0)], USER_BEHAVIOR, "a")
+    watermarked.run_watermarked(_stream(spark, src, USER_BEHAVIOR), work, job)
+    _arrive(spark, src, [(2, 1, 10, 1, "pv", 5), (3, 2, 11, 1, "pv", 7)], USER_BEHAVIOR, "b")
+    watermarked.run_watermarked(_stream(spark, src, USER_BEHAVIOR), work, job)
+    watermarked.finish(spark, work, job)
+    rows = watermarked.results(spark, work, job).collect()
+    assert {(r.item_id, r.cnt, r.rnk) for r in rows} == {(10, 1, 1), (11, 1, 2)}
+    assert len(rows) == 24
