@@ -489,12 +489,30 @@ FROM sensor_readings
 """
 
 
+# The named window partitions by (sensor, hour of event time).  Each hour
+# also gets a copy of the sensor's last reading of its previous non-empty
+# hour (from a small per-hour summary), so the one-row frame is exact at
+# hour edges; the copies are dropped at the end.  A busy sensor is spread
+# over its hours instead of one task.
 OVER_NAMED_WINDOW_QUERY = """
-SELECT seq, sensor_id, ts,
-       CAST(sum(vc) OVER w AS BIGINT) AS vc_sum,
-       count(vc) OVER w AS vc_count
-FROM {readings}
-WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
+WITH r AS (
+  SELECT seq, sensor_id, ts, vc, floor(ts / 3600000) AS b FROM {readings}),
+last_rows AS (
+  SELECT sensor_id, b, max_by(named_struct('seq', seq, 'ts', ts, 'vc', vc), named_struct('ts', ts, 'seq', seq)) AS last
+  FROM r GROUP BY sensor_id, b),
+carried AS (
+  SELECT sensor_id, lead(b) OVER (PARTITION BY sensor_id ORDER BY b) AS b, last FROM last_rows),
+framed AS (
+  SELECT seq, sensor_id, ts, vc, b, false AS carried FROM r
+  UNION ALL
+  SELECT last.seq, sensor_id, last.ts, last.vc, b, true AS carried FROM carried WHERE b IS NOT NULL)
+SELECT seq, sensor_id, ts, vc_sum, vc_count FROM (
+  SELECT seq, sensor_id, ts, carried,
+         CAST(sum(vc) OVER w AS BIGINT) AS vc_sum,
+         count(vc) OVER w AS vc_count
+  FROM framed
+  WINDOW w AS (PARTITION BY sensor_id, b ORDER BY ts, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW))
+WHERE NOT carried
 """
 
 
@@ -508,7 +526,11 @@ def over_named_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_named_window_from(_readings(spark, data_dir))
 
 
-OVER_NAMED_WINDOW_SQL = OVER_NAMED_WINDOW_QUERY.replace("{readings}", "sensor_readings")
+OVER_NAMED_WINDOW_SQL = """
+SELECT seq, sensor_id, ts, CAST(sum(vc) OVER w AS BIGINT) AS vc_sum, count(vc) OVER w AS vc_count
+FROM sensor_readings
+WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW)
+"""
 
 
 # --- top values ------------------------------------------------------------

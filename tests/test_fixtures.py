@@ -115,3 +115,16 @@ def test_running_top3_across_many_buckets(spark):
             continue
         seen.setdefault(sensor, []).append(vc)
         assert got[seq] == sorted(seen[sensor], reverse=True)[:3], seq
+
+
+def test_named_window_across_hour_edges(spark):
+    pts = [(2, 3_599_999, 5), (1, 3_599_999, 7), (3, 3_600_000, None), (4, 7_300_000, 4), (5, 7_300_000, 1), (6, 10, 9)]
+    df = readings(spark, [(seq, "s", ts, vc, 0) for seq, ts, vc in pts] + [(7, "t", 3_600_001, 2, 0)])
+    got = {r.seq: (r.vc_sum, r.vc_count) for r in sensors.over_named_window_from(df).collect()}
+    ordered = sorted(pts, key=lambda p: (p[1], p[0]))
+    want = {}
+    for i, (seq, _, vc) in enumerate(ordered):
+        frame = [v for _, _, v in ordered[max(0, i - 1): i + 1] if v is not None]
+        want[seq] = (sum(frame) if frame else None, len(frame))
+    want[7] = (2, 1)
+    assert got == want
