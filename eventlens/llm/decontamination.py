@@ -142,6 +142,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window_word
     )
 
 
+def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, all columns, that hold no passage of the benchmark.
+
+    Rows that share an id go together; rows without an id are judged by their text.
+    """
+    found = find_benchmark_items(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("found")).distinct()
+    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents checked for passages of the benchmark: how many words, from how many items."""
     found = find_benchmark_items(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))

@@ -236,6 +236,16 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     )
 
 
+def without_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns, with one left of each group of near copies: that with the smallest id.
+
+    Of rows that share this id, one stays.  Groups without any id keep all rows.
+    """
+    groups = near_copy_groups(documents, shingle_words, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
+    others = documents.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
+    return others.filter("doc_id IS NULL").unionByName(others.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by three-word shingles that agree by nine tenths."""
     return near_copy_groups(read_corpus(spark, data_dir, "documents"), shingle_words=3, percent=90)

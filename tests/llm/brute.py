@@ -91,3 +91,49 @@ def passage_removal(documents, size=50):
             if first[tuple(w[i : i + size])] < doc_id:
                 gone.update(range(i, i + size))
         yield doc_id, len(w), len(gone), sha(" ".join(x for i, x in enumerate(w) if i not in gone))
+
+
+def page_records(pages, least=1000):
+    largest = {}
+    for page_id, html in pages:
+        largest[html or ""] = max(page_id, largest.get(html or "", page_id))
+    for page_id, html in pages:
+        payload = (html or "").encode()
+        keeper = largest[html or ""]
+        again = len(payload) >= least and keeper != page_id
+        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if again else "response", keeper if again else None
+
+
+def personal_data(documents):
+    """The fixed kinds only."""
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    for doc_id, text in documents:
+        spans = {k: [(m.start(), m.end()) for m in re.finditer(p, text or "") if valid(m[0])] for k, (p, valid) in kinds.items()}
+        yield doc_id, *(len(s) for s in spans.values()), sha(",".join(f"{k}:{a}:{b}" for k, s in spans.items() for a, b in s))
+
+
+def text_counts(documents):
+    """Words, their characters, symbols, repeated lines, words in repeated sequences, and the simple verdict."""
+    for doc_id, text in documents:
+        text = text or ""
+        w = re.findall("[^\x20\x09-\x0d]+", text)
+        places = defaultdict(list)
+        for i in range(len(w) - 2):
+            places[tuple(w[i : i + 3])].append(i)
+        again = {i + k for at in places.values() if len(at) > 1 for i in at for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
+        failed = len(w) < 50 or 100 * len(again) > 50 * len(w)
+        yield doc_id, len(w), sum(map(len, w)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again), failed
