@@ -16,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of edges never grows, and long chains halve with each pass.
     """
     links = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
+    links = written(links, "component-links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))

@@ -223,7 +223,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     )
     keys = ["component", "left", "right"]
     links = pairs.join(members, "node").repartition(*keys).sortWithinPartitions(*keys).select(*keys, "node", "shingles").mapInArrow(link, "a bigint, b bigint")
-    groups = connected_components(written(links, "near-links"))
+    groups = connected_components(links)
 
     smallest = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
     joined = smallest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
