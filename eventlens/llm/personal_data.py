@@ -54,9 +54,10 @@ def matches(documents: DataFrame) -> DataFrame:
 
 def _valid() -> Column:
     digits = F.regexp_replace("value", "[^0-9]", "")
+    # From the right, every second digit counts double; positions beyond the digits count nothing.
     luhn = F.expr(
-        "aggregate(transform(sequence(1, length(value)), i -> cast(substring(reverse(regexp_replace(value, '[^0-9]', '')), i, 1) AS INT) * if(i % 2 = 0, 2, 1)), "
-        "0, (total, x) -> total + if(x > 9, x - 9, coalesce(x, 0))) % 10 = 0"
+        "aggregate(transform(sequence(1, length(value)), i -> try_cast(substring(reverse(regexp_replace(value, '[^0-9]', '')), i, 1) AS INT) * if(i % 2 = 0, 2, 1)), "
+        "0, (total, x) -> total + coalesce(if(x > 9, x - 9, x), 0)) % 10 = 0"
     )
     parts = F.forall(F.split("value", r"\."), lambda part: F.length(F.regexp_replace(part, "^0+", "")).between(0, 3) & (F.substring(F.concat(F.lit("000"), part), -3, 3) <= "255"))
     return (
