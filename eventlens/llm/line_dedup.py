@@ -28,6 +28,8 @@ from eventlens.llm.text_words import LOWERED, NOT_BLANK, hash_spans, mixed, slic
 
 #: Most keys in a shard, as its arrays have to fit a task: about 25 MB.
 SHARD_KEYS = 1_000_000
+#: Copies of each shard.  Documents are dealt over them, so a line that many hold is looked up in as many places.
+COPIES = 8
 
 
 class Lines(NamedTuple):
@@ -159,7 +161,7 @@ def lines_to_drop(documents: DataFrame, repeated: DataFrame, least_characters: i
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, layers = None, []
         for batch in batches:
-            of = batch.column("shard").to_numpy()
+            of = batch.column("shard").to_numpy() * COPIES + batch.column("copy").to_numpy()
             for a, b in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.concatenate(([0], np.flatnonzero(np.diff(of)) + 1, [len(of)])))):
                 if a == b:
                     continue
@@ -179,8 +181,10 @@ def lines_to_drop(documents: DataFrame, repeated: DataFrame, least_characters: i
                 yield pa.RecordBatch.from_arrays([pa.array(ids[lost].astype(np.int64)), pa.array(keys[lost].astype(np.int64))], ["id", "key"])
 
     asked = documents.select("id", "text").mapInArrow(ask, "id bigint, key bigint, fingerprint bigint").distinct()
-    both = build_shards(repeated, shards).unionByName(asked.withColumn("shard", F.expr(f"cast(pmod(key, {shards}) AS INT)")), allowMissingColumns=True)
-    lost = both.repartition("shard").sortWithinPartitions("shard", F.col("fingerprints").isNull()).mapInArrow(probe, "id bigint, key bigint")
+    index = build_shards(repeated, shards).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    dealt = asked.withColumns({"shard": F.expr(f"cast(pmod(key, {shards}) AS INT)"), "copy": F.expr(f"cast(pmod(xxhash64(id), {COPIES}) AS INT)")})
+    both = index.unionByName(dealt, allowMissingColumns=True)
+    lost = both.repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("fingerprints").isNull()).mapInArrow(probe, "id bigint, key bigint")
     return lost.groupBy("id").agg(F.collect_set("key").alias("lost"))
 
 
