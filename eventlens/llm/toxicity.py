@@ -24,8 +24,8 @@ from eventlens.llm.text_words import ALPHANUMERIC, byte_class, find_words, hash_
 
 #: Weights in the model; a fixed size, as words are hashed.
 WEIGHTS = 1 << 20
-#: Most labelled documents of each class that the model is fitted on.
-SAMPLE = 2500
+#: Most labelled documents that the model is fitted on: harmless and toxic ones.
+SAMPLE = (5000, 2000)
 SENTENCE_ENDS = byte_class(*b".!?\n")
 
 
@@ -69,23 +69,35 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 80, rate: float = 0.5,
     weights[-1] = -7
     if not len(toxic) or not toxic.any():
         return weights
-    found = find_sentences(texts)
-    sizes = np.diff(np.append(found.first, found.features.shape[1]))
-    sentence = np.tile(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), 3)
-    feature = found.features.ravel()
-    # Only features of several toxic documents say something beyond their own document.
-    document = found.row[sentence]
-    in_toxic = np.unique(document[toxic[document]] * WEIGHTS + feature[toxic[document]]) % WEIGHTS
-    used = np.bincount(in_toxic, minlength=WEIGHTS)[feature] >= least_documents
-    feature, sentence = feature[used], sentence[used]
+    parts, rows, lengths, done = [], [], [], 0
+    holders = np.zeros((2, WEIGHTS), np.int32)
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        found = find_sentences(part.column("text"))
+        sizes = np.diff(np.append(found.first, found.features.shape[1]))
+        word_row = np.repeat(found.row, sizes)
+        pairs = np.unique(np.concatenate([word_row * WEIGHTS + kind for kind in found.features]))
+        for label in (0, 1):
+            holders[label] += np.bincount(pairs[toxic[done + pairs // WEIGHTS] == label] % WEIGHTS, minlength=WEIGHTS).astype(np.int32)
+        parts.append(found.features)
+        rows.append(done + found.row)
+        lengths.append(sizes)
+        done += part.num_rows
+    # Features of several toxic documents that are twice as common there as elsewhere; the rest say nothing about a sentence.
+    telling = (holders[1] >= least_documents) & (holders[1] * int((~toxic).sum()) > 2 * holders[0] * int(toxic.sum()))
+    row, begin = np.concatenate(rows), 0
+    kept: list[tuple[np.ndarray, np.ndarray]] = []
+    for features, sizes in zip(parts, lengths):
+        of = np.repeat(np.arange(begin, begin + len(sizes)), sizes)
+        kept += [(of[telling[kind]], kind[telling[kind]]) for kind in features]
+        begin += len(sizes)
+    sentence, feature = (np.concatenate(x) for x in zip(*kept))
     names, feature = np.unique(feature, return_inverse=True)
     own, past = np.zeros(len(names)), np.full(len(names), 1e-8)
-    weight_of = np.where(toxic, len(toxic) / (2 * toxic.sum()), len(toxic) / (2 * max(1, (~toxic).sum())))
     for _ in range(steps):
-        logits = -7 + np.bincount(sentence, own[feature], len(sizes))
-        total = noisy_or(logits, found.row, len(toxic))
-        pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) * weight_of
-        slope = pull[found.row] / (1 + np.exp(-logits))
+        logits = -7 + np.bincount(sentence, own[feature], len(row))
+        total = noisy_or(logits, row, len(toxic))
+        pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0)
+        slope = pull[row] / (1 + np.exp(-logits))
         gradient = np.bincount(feature, slope[sentence], len(names)) + 1e-3 * own
         past += gradient**2
         own -= rate * gradient / np.sqrt(past)
@@ -93,14 +105,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 80, rate: float = 0.5,
     return weights
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Fit the model on at most ``sample`` labelled documents of each class, chosen by a hash of the id.
+def train(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> np.ndarray:
+    """Fit the model on at most ``sample`` labelled documents, harmless and toxic, chosen by a hash of the id.
 
     Every fifth id by checksum is left out and can serve to measure the model.
     Labels other than 0 and 1, or without an id, are not used.
     """
     usable = labels.filter(~held_out()).select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).distinct()
-    chosen = [usable.filter(F.col("toxic") == c).orderBy(F.xxhash64("labelled"), "labelled").limit(sample) for c in (0, 1)]
+    chosen = [usable.filter(F.col("toxic") == c).orderBy(F.xxhash64("labelled"), "labelled").limit(sample[c]) for c in (0, 1)]
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("doc_id") == F.col("labelled"))
     table = rows.groupBy("doc_id", "toxic").agg(F.first("text").alias("text")).orderBy("doc_id", "toxic").select("text", "toxic").toArrow().combine_chunks()
     texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
