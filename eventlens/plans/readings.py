@@ -114,10 +114,11 @@ def rebalance_rows_from(readings: DataFrame, partitions: int = 8) -> DataFrame:
 
     The position comes from a global running count, so part sizes differ by
     at most one whatever the key skew, and a retried task computes the same
-    part for every row.  Writers place rows with ``partitionBy("part")``.
+    part for every row.  Each part is one partition of the result.
     """
     ranked = global_running(readings.select("seq", "sensor_id", "vc"), ["seq"], F.lit(1).cast("long"), "pos")
-    return ranked.select("seq", "sensor_id", "vc", F.pmod(F.col("pos") - 1, F.lit(partitions)).cast("int").alias("part"))
+    parted = ranked.select("seq", "sensor_id", "vc", F.pmod(F.col("pos") - 1, F.lit(partitions)).cast("int").alias("part"))
+    return parted.repartitionById(partitions, "part")
 
 
 def rebalance_rows(spark: SparkSession, data_dir: str) -> DataFrame:

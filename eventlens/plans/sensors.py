@@ -553,32 +553,36 @@ SELECT sensor_id, vc, CAST(rnk AS INTEGER) AS rnk FROM (
 """
 
 
-def _top3_scan(batches):
-    """Carry the three highest levels through rows sorted by (sensor, bucket, seq).
+def _top_scan(k: int):
+    """Carry the ``k`` highest levels through rows sorted by (sensor, bucket, seq).
 
-    Each (sensor, bucket) starts from ``before``: the three highest levels
-    of the sensor's earlier buckets.
+    Each (sensor, bucket) starts from ``before``: the highest levels of the
+    sensor's earlier buckets.
     """
-    import heapq
-
-    import pandas as pd
-
-    current, heap = None, []
-    for pdf in batches:
-        tops = []
-        for sensor, bucket, before, vc in zip(
-            pdf["sensor_id"].tolist(), pdf["_b"].tolist(), pdf["before"].tolist(), pdf["vc"].tolist()
-        ):
-            if (sensor, bucket) != current:
-                current = (sensor, bucket)
-                heap = [int(x) for x in before]
-                heapq.heapify(heap)
-            if len(heap) < 3:
-                heapq.heappush(heap, vc)
-            elif vc > heap[0]:
-                heapq.heapreplace(heap, vc)
-            tops.append(sorted(heap, reverse=True))
-        yield pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "top3": tops})
+
+    def scan(batches):
+        import heapq
+
+        import pandas as pd
+
+        current, heap = None, []
+        for pdf in batches:
+            tops = []
+            for sensor, bucket, before, vc in zip(
+                pdf["sensor_id"].tolist(), pdf["_b"].tolist(), pdf["before"].tolist(), pdf["vc"].tolist()
+            ):
+                if (sensor, bucket) != current:
+                    current = (sensor, bucket)
+                    heap = [int(x) for x in before]
+                    heapq.heapify(heap)
+                if len(heap) < k:
+                    heapq.heappush(heap, vc)
+                elif vc > heap[0]:
+                    heapq.heapreplace(heap, vc)
+                tops.append(sorted(heap, reverse=True))
+            yield pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "top3": tops})
+
+    return scan
 
 
 def running_top3_from(readings: DataFrame, k: int = 3, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -602,7 +606,7 @@ def running_top3_from(readings: DataFrame, k: int = 3, rows_per_bucket: int = 1_
     n = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (tagged.join(seeds, ["sensor_id", "_b"]).repartition(n, "sensor_id", "_b")
                .sortWithinPartitions("sensor_id", "_b", "seq"))
-    return ordered.mapInPandas(_top3_scan, "seq long, sensor_id string, top3 array<int>")
+    return ordered.mapInPandas(_top_scan(k), "seq long, sensor_id string, top3 array<int>")
 
 
 def running_top3(spark: SparkSession, data_dir: str) -> DataFrame:

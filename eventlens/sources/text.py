@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     body = F.regexp_replace("value", "\n\\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     exploded = files.select("path", F.posexplode(lines).alias("i", "line"))
-    # File names are taken relative to the root folder's last path element.
-    marker = "/" + root.rstrip("/").split("/")[-1] + "/"
+    # File names are what follows the root's full path, without its scheme and host.
+    marker = urlsplit(root).path.rstrip("/") + "/"
     rel = F.expr(f"substr(path, instr(path, '{marker}') + {len(marker)})")
     return exploded.select(rel.alias("file_name"), (F.col("i") + 1).cast("int").alias("line_no"), "line")

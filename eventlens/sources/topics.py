@@ -52,8 +52,9 @@ class KafkaTopic:
         return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "partition", "offset")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.starting_offsets == "latest":
+            raise ValueError("a batch read can't start at the latest offset; name another or read the topic as a stream")
         opts = self._reader_options()
-        opts["startingOffsets"] = "earliest" if self.starting_offsets == "latest" else self.starting_offsets
         raw = spark.read.format("kafka").options(**opts).load()
         return raw.select(F.col("key").cast("string"), F.col("value").cast("string"), "partition", "offset")
 

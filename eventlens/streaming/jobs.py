@@ -121,16 +121,17 @@ def login_failure_bursts_job(gap: int = 2, delay: int = 20) -> WatermarkedJob:
 def order_timeouts_job(limit: int = 900, delay: int = 2) -> WatermarkedJob:
     """Order payment watch; rows more than ``delay`` behind the frontier are dropped.
 
-    A paid create is final once its payment is at or behind the watermark;
-    any create is final once its whole payment window is.  Paid orders and
+    A row exactly ``delay`` behind the frontier still counts, so a paid create
+    is final once its payment is further behind than that, and any create once
+    its whole payment window is.  Paid orders and
     timed-out creates go to separate destinations (``status=paid`` and the
     side output ``status=timeout``).
     """
 
     def results(kept: DataFrame) -> DataFrame:
         out = order_timeouts_from(kept, limit)
-        final = F.when(F.col("status") == "paid", F.col("pay_time") + F.lit(delay)).otherwise(
-            F.col("create_time") + F.lit(limit + delay)
+        final = F.when(F.col("status") == "paid", F.col("pay_time") + F.lit(delay + 1)).otherwise(
+            F.col("create_time") + F.lit(limit + delay + 1)
         )
         return out.withColumn("_final", final)
 
@@ -141,7 +142,7 @@ def order_timeouts_job(limit: int = 900, delay: int = 2) -> WatermarkedJob:
             ("order_id", LongType()), ("create_seq", LongType()), ("create_time", LongType()), ("status", StringType()),
             ("pay_seq", LongType()), ("pay_time", LongType()),
         ),
-        horizon=limit + delay,
+        horizon=limit + delay + 1,
         output_tag="status",
     )
 
