@@ -4,11 +4,11 @@ A document is the set of its three-word shingles, and two documents link when
 their Jaccard distance is at most 0.1.  The join has two levels.
 
 * Documents without common text are all at distance 1 from each other and from
-  any pivot, so pivots can't tell them apart.  The shingle space is therefore
-  first cut into parts by hash, more parts than linked documents can have
-  differing shingles: in some part they agree wholly.  Documents that agree
-  in a part form a region, and regions that share documents form a cluster.
-  A cluster holds every link of its documents.
+  any pivot, so pivots can't tell them apart.  The corpus is therefore first cut
+  by its rarest shingles: put the shingles of all documents in one order, rare
+  ones first, and two linked documents agree in one of their first few.
+  Documents that agree in such a shingle form a region, and regions that share
+  documents form a cluster.  A cluster holds every link of its documents.
 * A cluster is joined around pivots.  Each document belongs to the nearest
   pivot and is also given to every other whose distance is greater by at most
   twice the threshold; by the triangle inequality the two ends of a link then
@@ -22,6 +22,7 @@ joined by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ from eventlens.llm.text_words import NOT_BLANK, find_words, hash_spans, mixed, s
 #: Documents of a cluster that one task joins with each other.
 BLOCK_DOCUMENTS = 4000
 PIVOTS = 8
+#: Text whose shingles make up one bucket when they are counted.
+BUCKET_BYTES = 8 << 20
+#: Shingles that a counting task gathers before it looks for frequent ones.
+HELD_SHINGLES = 4_000_000
+FREQUENT = 100_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,47 +78,59 @@ def set_hashes(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(total[first[1:]] - total[first[:-1]])
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Lower bounds of size classes such that linked sets lie in one class or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
-    return np.array([*bounds, bounds[-1] * 100 // percent + 1])
+def sets_by_bucket(texts: pa.Array, size: int, percent: int, buckets: int) -> pa.RecordBatch:
+    """All shingles of the texts, dealt to buckets by hash: a row for each bucket, its columns packed arrays.
 
-
-def part_signatures(shingle: np.ndarray, first: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Hashes of each set's parts, such that two different linked sets have one in common.
-
-    Sets of a class differ in at most ``differ`` shingles.  With ``spare`` parts
-    more than that, at least ``spare`` are equal, so empty parts only matter to a
-    set that has as many of them.
+    ``skip`` is how many of its most common shingles a set can leave out and
+    still have another one in common with each set that it links with.
     """
+    shingle, first = shingle_sets(texts, size)
     sizes = np.diff(first)
-    bounds = size_classes(percent, int(sizes.max(initial=1)))
-    own = np.searchsorted(bounds, sizes, side="right") - 1
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    spread, content = mixed(shingle ^ np.uint64(0x5BF0)), mixed(shingle)
-    pieces: list[list[np.ndarray]] = [[] for _ in sizes]
-    for level in (own, own - 1):
-        differ = (bounds[np.maximum(level, 0) + 1] - 1) * (100 - percent) // percent
-        differ[(level < 0) | (sizes == 0)] = 0
-        spare = 1 + differ // 8
-        parts = np.where(differ > 0, differ + spare, 0)
-        begin = np.concatenate(([0], np.cumsum(parts)))
-        used = parts[row] > 0
-        part = begin[row[used]] + (spread[used] % parts[row[used]].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(begin[-1], np.uint64)
-        np.add.at(total, part, content[used])
-        filled = np.zeros(begin[-1], bool)
-        filled[part] = True
-        of = np.repeat(np.arange(len(sizes)), parts)
-        name = (level[of].astype(np.uint64) << np.uint64(40)) + (np.arange(begin[-1]) - begin[of]).astype(np.uint64)
-        signature = mixed(total ^ mixed(name))
-        for i in np.flatnonzero(parts):
-            a, b = begin[i], begin[i + 1]
-            all_ = b - a - filled[a:b].sum() >= spare[i]
-            pieces[i].append(signature[a:b] if all_ else signature[a:b][filled[a:b]])
-    return [np.concatenate(x).view(np.int64) if x else np.zeros(0, np.int64) for x in pieces]
+    node = set_hashes(shingle, first).view(np.int64)
+    once = np.zeros(len(node), bool)
+    once[np.unique(node, return_index=True)[1]] = True
+    chosen = np.repeat(once, sizes)
+    bucket = ((shingle[chosen] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    columns = shingle[chosen].astype(np.uint32), np.repeat(node, sizes)[chosen], np.repeat(-(-sizes * percent // 100) - 1, sizes)[chosen].astype(np.int32)
+    named, begin = np.unique(bucket[order], return_index=True)
+    cuts = [slice(a, b) for a, b in zip(begin, [*begin[1:], len(order)])]
+    arrays = [pa.array([column[order[cut]].tobytes() for cut in cuts], pa.binary()) for column in columns]
+    return pa.RecordBatch.from_arrays([pa.array(named), *arrays], ["bucket", "shingle", "node", "skip"])
+
+
+def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that several sets hold, with each holder and the number of holders, from rows sorted by bucket.
+
+    From ``FREQUENT`` holders on, shingles count as equally common.  Their
+    holders are passed on at once, so that a bucket needs no more memory for
+    a shingle that every document has.
+    """
+    rows = (row for batch in batches for row in zip(*(batch.column(name) for name in ("bucket", "shingle", "node", "skip"))))
+    for bucket, packed in groupby(rows, key=lambda row: row[0].as_py()):
+        held = [np.zeros(0, kind) for kind in (np.uint32, np.int64, np.int32)]
+        frequent = np.zeros(0, np.uint32)
+        more, waiting = [held], 0
+        for row in chain(packed, [None]):
+            if row is not None:
+                more.append([np.frombuffer(x.as_buffer(), column.dtype) for x, column in zip(row[1:], held)])
+                waiting += len(more[-1][0])
+                if waiting < max(HELD_SHINGLES, len(held[0])):
+                    continue
+            columns = [np.concatenate(x) for x in zip(*more)]
+            order = np.lexsort((columns[1], columns[0]))
+            shingle, node, skip = (column[order] for column in columns)
+            new = np.ones(len(order), bool)
+            new[1:] = (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])
+            shingle, node, skip = shingle[new], node[new], skip[new]
+            _, at, holders = np.unique(shingle, return_inverse=True, return_counts=True)
+            holders = np.where(np.isin(shingle, frequent), FREQUENT, np.minimum(holders[at], FREQUENT))
+            ready = holders > 1 if row is None else holders == FREQUENT
+            frequent = np.union1d(frequent, shingle[holders == FREQUENT])
+            name = (np.int64(bucket) << np.int64(32)) + shingle[ready].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (name, holders[ready], node[ready], skip[ready])], ["shingle", "holders", "node", "skip"])
+            held = [shingle[~ready], node[~ready], skip[~ready]]
+            more, waiting = [held], 0
 
 
 def link_cluster(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -181,25 +199,32 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
             for part in slices(batch, "text"):
                 shingle, first = shingle_sets(part.column("text"), shingle_words)
                 node = set_hashes(shingle, first)
-                signatures = part_signatures(shingle, first, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(node.view(np.int64)), pa.array(np.diff(first)), pa.array(signatures, pa.list_(pa.int64()))], ["id", "node", "n_shingles", "parts"]
+                    [part.column("id"), part.column("text_key"), pa.array(node.view(np.int64)), pa.array(np.diff(first))], ["id", "text_key", "node", "n_shingles"]
                 )
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield sets_by_bucket(part.column("text"), shingle_words, percent, buckets)
+
     rows = keyed(documents)
-    sets = written(rows.select("id", "text").mapInArrow(sketch, "id bigint, node bigint, n_shingles bigint, parts array<bigint>"), "shingle-sets")
-    distinct = sets.filter("n_shingles > 0").groupBy("node").agg(F.first("parts").alias("parts"))
-    region = distinct.select("node", F.explode("parts").alias("part"))
-    head = F.first("node").over(Window.partitionBy("part").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sets = written(rows.mapInArrow(sketch, "id bigint, text_key bigint, node bigint, n_shingles bigint"), "shingle-sets")
+    buckets = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
+    dealt = rows.select("text").mapInArrow(deal, "bucket int, shingle binary, node binary, skip binary")
+    shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared_shingles, "shingle bigint, holders bigint, node bigint, skip int")
+    from_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
+    region = shared.withColumn("place", from_common).filter("place > skip").select("node", "shingle")
+    head = F.first("node").over(Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     meetings = region.select("node", head.alias("head")).filter("node != head").select(F.col("node").alias("a"), F.col("head").alias("b"))
     clusters = written(connected_components(meetings), "near-clusters")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch.filter(pa.array(may_hold(table.value, batch.column("text_key").to_numpy().view(np.uint64)))), "text"):
                 shingle, first = shingle_sets(part.column("text"), shingle_words)
                 node = set_hashes(shingle, first)
-                chosen = np.flatnonzero(may_hold(table.value, node) & (np.diff(first) > 0))
+                chosen = np.flatnonzero(np.diff(first) > 0)
                 chosen = chosen[np.unique(node[chosen], return_index=True)[1]]
                 strings = [shingle[first[i] : first[i + 1]].tobytes() for i in chosen]
                 yield pa.RecordBatch.from_arrays([pa.array(node[chosen].view(np.int64)), pa.array(strings, pa.binary())], ["node", "shingles"])
@@ -212,8 +237,8 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    table = documents.sparkSession.sparkContext.broadcast(hash_filter(clusters, F.col("node")))
-    members = rows.select("text").mapInArrow(gather, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    table = documents.sparkSession.sparkContext.broadcast(hash_filter(sets.join(clusters, "node"), F.col("text_key")))
+    members = rows.select("text_key", "text").mapInArrow(gather, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     own = F.expr("cast(pmod(xxhash64(node), blocks) AS INT)")
     pairs = (

@@ -7,6 +7,7 @@ from collections import Counter
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +180,18 @@ def test_clusters_split_around_pivots_lose_no_link():
 
     every = [(a, b) for a in range(600) for b in range(a % 30, a, 30) if 100 * len(texts[a] & texts[b]) >= 90 * len(texts[a] | texts[b])]
     assert groups(near_copies.link_cluster(sets, 90)) == groups(every)
+
+
+def test_shared_shingles_are_counted_alike_however_often_they_are_passed_on(monkeypatch):
+    texts = pa.array([" ".join(["all", *(f"w{i % n}" for n in (2, 3, 7)), f"own{i}"]) for i in range(60)] + ["all w0 w0 w0 own0", None, ""])
+
+    def counted(frequent, held):
+        monkeypatch.setattr(near_copies, "FREQUENT", frequent)
+        monkeypatch.setattr(near_copies, "HELD_SHINGLES", held)
+        parts = [near_copies.sets_by_bucket(texts.slice(at, 9), 1, 80, 1) for at in range(0, len(texts), 9)]
+        tables = near_copies.shared_shingles(iter(parts))
+        return {row for table in tables for row in zip(*(table.column(name).to_pylist() for name in ("shingle", "node", "skip", "holders")))}
+
+    whole = counted(1000, 1 << 20)
+    assert max(row[3] for row in whole) == 60 and min(row[3] for row in whole) > 1
+    assert counted(12, 40) == {(*row[:3], min(row[3], 12)) for row in whole}
