@@ -42,6 +42,8 @@ BUCKET_BYTES = 8 << 20
 #: Shingles that a counting task gathers before it looks for frequent ones.
 HELD_SHINGLES = 4_000_000
 FREQUENT = 100_000
+#: Beyond this many buckets, a task counts several of them in turn.
+COUNTING_TASKS = 20_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +214,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
     sets = written(rows.mapInArrow(sketch, "id bigint, text_key bigint, node bigint, n_shingles bigint"), "shingle-sets")
     buckets = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
     dealt = rows.select("text").mapInArrow(deal, "bucket int, shingle binary, node binary, skip binary")
-    shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(shared_shingles, "shingle bigint, holders bigint, node bigint, skip int")
+    shared = dealt.repartitionById(min(buckets, COUNTING_TASKS), F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(shared_shingles, "shingle bigint, holders bigint, node bigint, skip int")
     from_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
     region = shared.withColumn("place", from_common).filter("place > skip").select("node", "shingle")
     head = F.first("node").over(Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
