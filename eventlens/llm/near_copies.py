@@ -9,6 +9,8 @@ their Jaccard distance is at most 0.1.  The join has two levels.
   ones first, and two linked documents agree in one of their first few.
   Documents that agree in such a shingle form a region, and regions that share
   documents form a cluster.  A cluster holds every link of its documents.
+  Most documents link with none, and a part of their shingles shows it: those
+  that have too few of it in common with any others are left out beforehand.
 * A cluster is joined around pivots.  Each document belongs to the nearest
   pivot and is also given to every other whose distance is greater by at most
   twice the threshold; by the triangle inequality the two ends of a link then
@@ -21,7 +23,7 @@ joined by itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 
 import numpy as np
@@ -37,8 +39,8 @@ from eventlens.llm.text_words import NOT_BLANK, find_words, hash_spans, mixed, s
 #: Documents of a cluster that one task joins with each other.
 BLOCK_DOCUMENTS = 4000
 PIVOTS = 8
-#: Text whose shingles make up one bucket when they are counted.
-BUCKET_BYTES = 8 << 20
+#: Shingles that make up one bucket when they are counted.
+BUCKET_SHINGLES = 1_400_000
 #: Shingles that a counting task gathers before it looks for frequent ones.
 HELD_SHINGLES = 4_000_000
 FREQUENT = 100_000
@@ -80,21 +82,40 @@ def set_hashes(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(total[first[1:]] - total[first[:-1]])
 
 
-def sets_by_bucket(texts: pa.Array, size: int, percent: int, buckets: int) -> pa.RecordBatch:
-    """All shingles of the texts, dealt to buckets by hash: a row for each bucket, its columns packed arrays.
+def spare_shingles(shingle: np.ndarray, first: np.ndarray, percent: int, part: np.ndarray) -> np.ndarray:
+    """For each set, how many shingles of a part it can leave out and still share another with each set it links with.
 
-    ``skip`` is how many of its most common shingles a set can leave out and
-    still have another one in common with each set that it links with.
+    A set shares all but ``size - ceil(size * percent / 100)`` of its
+    shingles with a set that it links with, wherever the others lie.  Below
+    0, a link may share nothing of the part.
+    """
+    sizes = np.diff(first)
+    inside = np.concatenate(([0], np.cumsum(part)))
+    return inside[first[1:]] - inside[first[:-1]] - (sizes - -(-sizes * percent // 100)) - 1
+
+
+def probed(shingle: np.ndarray, percent: int) -> np.ndarray:
+    """The part of all shingles, by hash, that shows which sets may link: 2.5 times what two linked sets may differ by."""
+    return (shingle >> np.uint64(32)).astype(np.int64) * 40 < (100 - percent) << 32
+
+
+def sets_by_bucket(texts: pa.Array, size: int, percent: int, buckets: int, probe: bool = False) -> pa.RecordBatch:
+    """Shingles of the texts, dealt to buckets by hash: a row for each bucket, its columns packed arrays.
+
+    With ``probe``, only those of the probed part.  ``skip`` is the number of
+    spare shingles among those dealt.
     """
     shingle, first = shingle_sets(texts, size)
     sizes = np.diff(first)
     node = set_hashes(shingle, first).view(np.int64)
+    part = probed(shingle, percent) if probe else np.ones(len(shingle), bool)
+    skip = spare_shingles(shingle, first, percent, part)
     once = np.zeros(len(node), bool)
     once[np.unique(node, return_index=True)[1]] = True
-    chosen = np.repeat(once, sizes)
+    chosen = np.repeat(once, sizes) & part
     bucket = ((shingle[chosen] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    columns = shingle[chosen].astype(np.uint32), np.repeat(node, sizes)[chosen], np.repeat(-(-sizes * percent // 100) - 1, sizes)[chosen].astype(np.int32)
+    columns = shingle[chosen].astype(np.uint32), np.repeat(node, sizes)[chosen], np.repeat(skip, sizes)[chosen].astype(np.int32)
     named, begin = np.unique(bucket[order], return_index=True)
     cuts = [slice(a, b) for a, b in zip(begin, [*begin[1:], len(order)])]
     arrays = [pa.array([column[order[cut]].tobytes() for cut in cuts], pa.binary()) for column in columns]
@@ -201,20 +222,44 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
             for part in slices(batch, "text"):
                 shingle, first = shingle_sets(part.column("text"), shingle_words)
                 node = set_hashes(shingle, first)
+                spare = spare_shingles(shingle, first, percent, probed(shingle, percent))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("text_key"), pa.array(node.view(np.int64)), pa.array(np.diff(first))], ["id", "text_key", "node", "n_shingles"]
+                    [part.column("id"), part.column("text_key"), pa.array(node.view(np.int64)), pa.array(np.diff(first)), pa.array(spare)],
+                    ["id", "text_key", "node", "n_shingles", "spare"],
                 )
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield sets_by_bucket(part.column("text"), shingle_words, percent, buckets)
+    def shared_by_sets(texts: DataFrame, sizes: DataFrame, probe: bool) -> DataFrame:
+        """Shingles that several sets of the texts hold, all or those probed; ``sizes`` has each text's ``n_shingles``."""
+        dealt_percent = min(100, 2.5 * (100 - percent)) if probe else 100
+        buckets = 1 + int((sizes.agg(F.sum("n_shingles")).first()[0] or 0) * dealt_percent / 100) // BUCKET_SHINGLES
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    yield sets_by_bucket(part.column("text"), shingle_words, percent, buckets, probe)
+
+        dealt = texts.select("text").mapInArrow(deal, "bucket int, shingle binary, node binary, skip binary")
+        by_bucket = dealt.repartitionById(min(buckets, COUNTING_TASKS), F.col("bucket")).sortWithinPartitions("bucket")
+        return by_bucket.mapInArrow(shared_shingles, "shingle bigint, holders bigint, node bigint, skip int")
+
+    def held_by(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Rows whose ``text_key`` may be in a broadcast hash filter."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(table.value, batch.column("text_key").to_numpy().view(np.uint64))))
+
+        return keep
 
     rows = keyed(documents)
-    sets = written(rows.mapInArrow(sketch, "id bigint, text_key bigint, node bigint, n_shingles bigint"), "shingle-sets")
-    buckets = 1 + (rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
-    dealt = rows.select("text").mapInArrow(deal, "bucket int, shingle binary, node binary, skip binary")
-    shared = dealt.repartitionById(min(buckets, COUNTING_TASKS), F.col("bucket")).sortWithinPartitions("bucket").mapInArrow(shared_shingles, "shingle bigint, holders bigint, node bigint, skip int")
+    sets = written(rows.mapInArrow(sketch, "id bigint, text_key bigint, node bigint, n_shingles bigint, spare bigint"), "shingle-sets")
+    context = documents.sparkSession.sparkContext
+    seen = shared_by_sets(rows, sets, probe=True).groupBy("node").agg(F.count("*").alias("seen"))
+    hopeful = sets.join(seen, "node", "left").filter("n_shingles > 0 AND (spare < 0 OR seen > spare)")
+    hopeful = written(hopeful.select("text_key", "n_shingles"), "maybe-linked")
+    maybe_linked = context.broadcast(hash_filter(hopeful, F.col("text_key")))
+    likely = rows.select("text_key", "text").mapInArrow(held_by(maybe_linked), "text_key bigint, text string")
+    shared = shared_by_sets(likely, hopeful, probe=False)
     from_common = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
     region = shared.withColumn("place", from_common).filter("place > skip").select("node", "shingle")
     head = F.first("node").over(Window.partitionBy("shingle").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -223,7 +268,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.filter(pa.array(may_hold(table.value, batch.column("text_key").to_numpy().view(np.uint64)))), "text"):
+            for part in slices(batch, "text"):
                 shingle, first = shingle_sets(part.column("text"), shingle_words)
                 node = set_hashes(shingle, first)
                 chosen = np.flatnonzero(np.diff(first) > 0)
@@ -239,8 +284,9 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    table = documents.sparkSession.sparkContext.broadcast(hash_filter(sets.join(clusters, "node"), F.col("text_key")))
-    members = rows.select("text_key", "text").mapInArrow(gather, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    clustered = context.broadcast(hash_filter(sets.join(clusters, "node"), F.col("text_key")))
+    texts = rows.select("text_key", "text").mapInArrow(held_by(clustered), "text_key bigint, text string")
+    members = texts.mapInArrow(gather, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     own = F.expr("cast(pmod(xxhash64(node), blocks) AS INT)")
     pairs = (

@@ -195,3 +195,19 @@ def test_shared_shingles_are_counted_alike_however_often_they_are_passed_on(monk
     whole = counted(1000, 1 << 20)
     assert max(row[3] for row in whole) == 60 and min(row[3] for row in whole) > 1
     assert counted(12, 40) == {(*row[:3], min(row[3], 12)) for row in whole}
+
+
+def test_probed_shingles_show_every_set_that_links():
+    rng = np.random.default_rng(11)
+    for percent in (80, 90):
+        for size in (1, 3, 9, 40, 300):
+            for _ in range(40):
+                a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+                differ = rng.integers(0, size * (100 - percent) // 100 + 1)
+                b = np.delete(a, rng.choice(len(a), differ, replace=False))
+                if 100 * len(b) < percent * len(a):
+                    continue
+                both, first = np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)])
+                part = near_copies.probed(both, percent)
+                common = near_copies.probed(np.intersect1d(a, b), percent).sum()
+                assert (common > near_copies.spare_shingles(both, first, percent, part)).all()
