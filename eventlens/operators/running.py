@@ -41,10 +41,16 @@ class Running:
 
 
 def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000, max_buckets: int = 100_000):
-    """Bucket origin and width so that a bucket holds about ``rows_per_bucket`` rows."""
-    lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+    """Bucket origin and width so that a bucket holds about ``rows_per_bucket`` rows.
+
+    The width follows the middle half of the rows.  A few stray values, such
+    as times from a clock that was reset, get buckets of their own instead
+    of stretching everyone else's.
+    """
+    quartiles, n = df.agg(F.percentile_approx(order_col, [0.25, 0.75]), F.count(order_col)).first()
     if not n:
         return 0, 1
+    lo, hi = quartiles[0], quartiles[0] + 2 * (quartiles[1] - quartiles[0])
     n_buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
     return lo, min((hi - lo) // n_buckets + 1, 1 << 62)
 

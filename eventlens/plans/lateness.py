@@ -15,6 +15,7 @@ from eventlens.functions import floor_div, millis_to_timestamp
 from eventlens.operators.prefix import global_running
 from eventlens.operators.windows import tumbling_start
 from eventlens.session import ensure_utc
+from eventlens.session import scratch_dir
 from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
@@ -121,7 +122,7 @@ def late_side_output_from(readings: DataFrame, size: int = 5000, delay_ms: int =
 
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side output of too-late readings of the allowed-lateness count."""
-    return late_side_output_from(_readings(spark, data_dir))
+    return write_lateness(_readings(spark, data_dir), scratch_dir(spark, "late_side_output"))["too_late"]
 
 
 def lateness_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -129,10 +130,10 @@ def lateness_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return allowed_lateness_from(readings), late_side_output_from(readings)
 
 
-def write_lateness(readings: DataFrame, root: str) -> None:
+def write_lateness(readings: DataFrame, root: str) -> dict[str, DataFrame]:
     """Window counts to ``<root>/counts``, too-late readings (side output) to ``<root>/too_late``."""
     counts, late = lateness_outputs(readings)
-    write_outputs({"counts": counts, "too_late": late}, root)
+    return write_outputs({"counts": counts, "too_late": late}, root)
 
 
 _CLASSIFIED = """

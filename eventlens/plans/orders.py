@@ -8,10 +8,10 @@ together account for every input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.sequences import lookup, number_rows
+from eventlens.session import scratch_dir
 from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
@@ -21,22 +21,21 @@ PAY_WINDOW_S = 900
 def order_timeouts_from(events: DataFrame, limit_s: int = PAY_WINDOW_S) -> DataFrame:
     """For every create, whether the order's first later payment came within ``limit_s``.
 
-    Per order, creates and payments are ordered by (event_time, seq).  With
-    ``cp`` the running count of payments, the first payment after a create
-    is the payment numbered ``cp + 1`` -- an equi-join on (order, number),
-    so a busy order is not one task.  Several creates may share a payment;
-    payments with no earlier create give nothing.
+    Per order, creates and payments are ordered by (event_time, seq).  Read
+    backwards, the last payment seen before a create is the first one after
+    it.  An order has a handful of events, so one window per order does.
+    Several creates may share a payment; payments with no earlier create
+    give nothing.
     """
     rows = events.where(F.col("event_type").isin("create", "pay")).select("seq", "order_id", "event_type", "event_time")
-    numbered = number_rows(rows, ["order_id"], ["event_time", "seq"], {"cp": F.col("event_type") == "pay"})
-    pays = numbered.where(F.col("event_type") == "pay").select("order_id", "cp", "seq", "event_time")
-    creates = numbered.where(F.col("event_type") == "create").withColumn("want", F.col("cp") + 1)
-    m = lookup(creates, ["order_id"], "want", pays, "cp", "p_")
-    paid = F.col("p_seq").isNotNull() & (F.col("p_event_time") - F.col("event_time") < limit_s)
-    return m.select(
+    later = Window.partitionBy("order_id").orderBy(F.desc("event_time"), F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    payment = F.when(F.col("event_type") == "pay", F.struct("seq", "event_time"))
+    creates = rows.withColumn("next_pay", F.last(payment, ignorenulls=True).over(later)).where(F.col("event_type") == "create")
+    paid = F.col("next_pay.event_time") - F.col("event_time") < limit_s
+    return creates.select(
         "order_id", F.col("seq").alias("create_seq"), F.col("event_time").alias("create_time"),
         F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"),
-        F.when(paid, F.col("p_seq")).alias("pay_seq"), F.when(paid, F.col("p_event_time")).alias("pay_time"),
+        F.when(paid, F.col("next_pay.seq")).alias("pay_seq"), F.when(paid, F.col("next_pay.event_time")).alias("pay_time"),
     )
 
 
@@ -46,15 +45,16 @@ def order_timeouts_outputs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out.where(F.col("status") == "paid"), out.where(F.col("status") == "timeout")
 
 
-def write_order_timeouts(events: DataFrame, root: str) -> None:
+def write_order_timeouts(events: DataFrame, root: str) -> dict[str, DataFrame]:
     """Write paid orders to ``<root>/paid`` and the timed-out creates (side output) to ``<root>/timeout``."""
     paid, timeouts = order_timeouts_outputs(events)
-    write_outputs({"paid": paid, "timeout": timeouts}, root)
+    return write_outputs({"paid": paid, "timeout": timeouts}, root)
 
 
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order creation with its payment status: paid within 15 minutes or timed out."""
-    return order_timeouts_from(read_table(spark, data_dir, "order_events"))
+    outputs = write_order_timeouts(read_table(spark, data_dir, "order_events"), scratch_dir(spark, "order_timeouts"))
+    return outputs["paid"].unionByName(outputs["timeout"])
 
 
 ORDER_TIMEOUTS_SQL = """
@@ -82,31 +82,40 @@ def reconcile_payments_outputs(events: DataFrame, receipts: DataFrame) -> tuple[
     """Matched pairs, unmatched payments and unmatched receipts.
 
     Each row is used once: the k-th payment of a transaction id (in seq
-    order) pairs with its k-th receipt.  The rank comes from a keyed
-    running count, and one full outer join on (tx_id, k) yields all three
-    outputs at once.
+    order) pairs with its k-th receipt.  Both tables are shuffled together
+    by transaction id, once; ranks and pairs come from that partitioning.
+    Receipts without a transaction id match nothing and are not shuffled.
     """
-    pays = number_rows(payments_of(events), ["tx_id"], ["seq"], {"k": F.lit(True)})
-    recs = number_rows(receipts.select("seq", "tx_id", "pay_channel", "event_time"), ["tx_id"], ["seq"], {"k": F.lit(True)})
-    p = pays.select("tx_id", "k", "order_id", F.col("seq").alias("pay_seq"), F.col("event_time").alias("pay_time"))
-    r = recs.select("tx_id", "k", F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"), "pay_channel")
-    both = p.join(r, ["tx_id", "k"], "full_outer")
+    pay = F.struct("order_id", F.col("seq").alias("pay_seq"), F.col("event_time").alias("pay_time"))
+    receipt = F.struct(F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"), "pay_channel")
+    named = F.coalesce(F.col("tx_id") != "", F.lit(False))
+    sides = payments_of(events).select("tx_id", "seq", pay.alias("pay")).unionByName(
+        receipts.where(named).select("tx_id", "seq", receipt.alias("receipt")), allowMissingColumns=True
+    )
+    rank = F.row_number().over(Window.partitionBy("tx_id", F.col("pay").isNull()).orderBy("seq"))
+    pairs = sides.repartition("tx_id").withColumn("k", rank).groupBy("tx_id", "k").agg(
+        F.max("pay").alias("pay"), F.max("receipt").alias("receipt")
+    )
+    both = pairs.select("tx_id", "pay.*", "receipt.*")
     matched = both.where(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull()).select(
         "order_id", "tx_id", "pay_seq", "pay_time", "receipt_seq", "receipt_time", "pay_channel"
     )
     lone_pays = both.where(F.col("receipt_seq").isNull()).select("order_id", "tx_id", "pay_seq", "pay_time")
-    lone_receipts = both.where(F.col("pay_seq").isNull()).select("tx_id", "receipt_seq", "receipt_time", "pay_channel")
+    lone_receipts = both.where(F.col("pay_seq").isNull()).select("tx_id", "receipt_seq", "receipt_time", "pay_channel").unionByName(
+        receipts.where(~named).select("tx_id", receipt.alias("receipt")).select("tx_id", "receipt.*")
+    )
     return matched, lone_pays, lone_receipts
 
 
-def write_reconciliation(outputs: tuple[DataFrame, DataFrame, DataFrame], root: str) -> None:
+def write_reconciliation(outputs: tuple[DataFrame, DataFrame, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write matched pairs and both kinds of unmatched rows as three tables under ``root``."""
-    write_outputs(dict(zip(("matched", "unmatched_payments", "unmatched_receipts"), outputs)), root)
+    return write_outputs(dict(zip(("matched", "unmatched_payments", "unmatched_receipts"), outputs)), root)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments matched with provider receipts by transaction id, each row used once."""
-    return reconcile_payments_outputs(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "receipts"))[0]
+    outputs = reconcile_payments_outputs(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "receipts"))
+    return write_reconciliation(outputs, scratch_dir(spark, "reconcile_payments"))["matched"]
 
 
 RECONCILE_PAYMENTS_SQL = """

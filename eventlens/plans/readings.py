@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import strict_int, strict_long
 from eventlens.operators.asof import asof_join
 from eventlens.operators.prefix import global_running
+from eventlens.session import scratch_dir
 from eventlens.sinks.outputs import write_outputs, write_tagged
 from eventlens.sources import read_table
 
@@ -60,14 +61,14 @@ def split_outputs_from(readings: DataFrame, threshold: int = 5) -> DataFrame:
     return readings.select("seq", "sensor_id", "vc", out.alias("output"))
 
 
-def write_split_outputs(tagged: DataFrame, root: str) -> None:
+def write_split_outputs(tagged: DataFrame, root: str) -> DataFrame:
     """Write both outputs in one pass, one folder per output (``output=main``, ``output=side``)."""
-    write_tagged(tagged, "output", root)
+    return write_tagged(tagged, "output", root)
 
 
 def split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings above level 5 to the side output, the rest to the main one."""
-    return split_outputs_from(_readings(spark, data_dir))
+    return write_split_outputs(split_outputs_from(_readings(spark, data_dir)), scratch_dir(spark, "split_outputs"))
 
 
 SPLIT_OUTPUTS_SQL = """
@@ -153,15 +154,16 @@ def sensor_line_ingest_outputs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_sensor_line_ingest(lines: DataFrame, root: str) -> None:
+def write_sensor_line_ingest(lines: DataFrame, root: str) -> dict[str, DataFrame]:
     """Write typed readings to ``<root>/readings`` and rejected lines to ``<root>/rejects``."""
     good, bad = sensor_line_ingest_outputs(lines)
-    write_outputs({"readings": good, "rejects": bad}, root)
+    return write_outputs({"readings": good, "rejects": bad}, root)
 
 
 def sensor_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings parsed from raw sensor lines; malformed lines go to a reject output."""
-    return sensor_line_ingest_outputs(read_table(spark, data_dir, "sensor_lines"))[0]
+    lines = read_table(spark, data_dir, "sensor_lines")
+    return write_sensor_line_ingest(lines, scratch_dir(spark, "sensor_line_ingest"))["readings"]
 
 
 PARSED_LINES_SQL = """

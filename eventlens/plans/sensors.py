@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import floor_div
 from eventlens.operators.running import Running, bucket_width, keyed_range_window, keyed_running
 from eventlens.operators.topk import top_k
+from eventlens.session import scratch_dir
 from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
@@ -288,7 +289,7 @@ def rising_alert_from(readings: DataFrame, delay_ms: int = 5000) -> DataFrame:
 
 def rising_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for rises not followed by an equal or lower level within five seconds of arrival."""
-    return rising_alert_from(_readings(spark, data_dir))
+    return write_rising_alert(_readings(spark, data_dir), scratch_dir(spark, "rising_alert"))["alerts"]
 
 
 def rising_alert_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -296,10 +297,10 @@ def rising_alert_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readings, rising_alert_from(readings)
 
 
-def write_rising_alert(readings: DataFrame, root: str) -> None:
+def write_rising_alert(readings: DataFrame, root: str) -> dict[str, DataFrame]:
     """Readings to ``<root>/readings``, alerts (side output) to ``<root>/alerts``."""
     main, alerts = rising_alert_outputs(readings)
-    write_outputs({"readings": main, "alerts": alerts}, root)
+    return write_outputs({"readings": main, "alerts": alerts}, root)
 
 
 RISING_ALERT_SQL = """

@@ -14,7 +14,8 @@ from eventlens.functions import floor_div, seconds_to_timestamp
 from eventlens.operators.prefix import global_running
 from eventlens.operators.topk import top_k
 from eventlens.operators.windows import sliding_sums
-from eventlens.session import ensure_utc
+from eventlens.session import ensure_utc, scratch_dir
+from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
 PAGE_VIEW = "pv"
@@ -49,7 +50,8 @@ def hot_items_from(behavior: DataFrame, size: int = HOUR, slide: int = 300, k: i
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three viewed items per one-hour window sliding by five minutes."""
     ensure_utc(spark)
-    return hot_items_from(read_table(spark, data_dir, "user_behavior"))
+    ranking = hot_items_from(read_table(spark, data_dir, "user_behavior"))
+    return write_outputs({"ranking": ranking}, scratch_dir(spark, "hot_items"))["ranking"]
 
 
 HOT_ITEMS_SQL = """

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from eventlens.functions import split_keep_inner
 from eventlens.operators.prefix import global_running
 from eventlens.operators.running import Running, keyed_running
+from eventlens.session import scratch_dir
+from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
 
 ORDER = ["file_name", "line_no", "pos"]
@@ -59,7 +61,8 @@ def word_count_files(spark: SparkSession, root: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of every word over all lines."""
-    return word_count_from(read_table(spark, data_dir, "word_lines"))
+    counts = word_count_from(read_table(spark, data_dir, "word_lines"))
+    return write_outputs({"counts": counts}, scratch_dir(spark, "word_count"))["counts"]
 
 
 WORD_COUNT_SQL = _WORDS + "SELECT word, count(*) AS cnt FROM w GROUP BY word"

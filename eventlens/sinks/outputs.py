@@ -2,7 +2,8 @@
 
 Jobs that split their result (valid and rejected lines, paid and timed-out
 orders, counted and too-late readings, readings and alerts) return one
-DataFrame per output; these writers put each one in its own folder.
+DataFrame per output; these writers put each one in its own folder and
+return the tables as written.
 """
 
 from __future__ import annotations
@@ -10,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_outputs(outputs: dict[str, DataFrame], root: str, mode: str = "overwrite") -> None:
+def write_outputs(outputs: dict[str, DataFrame], root: str, mode: str = "overwrite") -> dict[str, DataFrame]:
     """Write every named output as a Parquet table at ``<root>/<name>``."""
+    tables = {}
     for name, df in outputs.items():
-        df.write.mode(mode).parquet(f"{root.rstrip('/')}/{name}")
+        path = f"{root.rstrip('/')}/{name}"
+        df.write.mode(mode).parquet(path)
+        tables[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return tables
 
 
-def write_tagged(df: DataFrame, tag_col: str, root: str, mode: str = "overwrite") -> None:
+def write_tagged(df: DataFrame, tag_col: str, root: str, mode: str = "overwrite") -> DataFrame:
     """Write one tagged result in a single pass, one folder per tag value (``<root>/<tag>=<value>``)."""
     df.write.mode(mode).partitionBy(tag_col).parquet(root)
+    return df.sparkSession.read.schema(df.schema).parquet(root).select(*df.columns)

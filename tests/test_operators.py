@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.asof import asof_join
 from eventlens.operators.prefix import global_running
-from eventlens.operators.running import Running, keyed_range_window, keyed_running
+from eventlens.operators.running import Running, bucket_width, keyed_range_window, keyed_running
 from eventlens.operators.sequences import pairs_within
 from eventlens.operators.windows import sliding_sums
 
@@ -89,3 +89,11 @@ def test_asof_join_ties_and_before_first(spark):
     controls = spark.createDataFrame([(1, 10, "1"), (2, 10, "2"), (3, 20, None)], "id long, at long, sw string")
     got = {r.seq: r.id for r in asof_join(rows, controls, "t", "at", "id", bucket=8).collect()}
     assert got == {1: None, 2: 2, 3: 2, 4: 3, 5: 3}
+
+
+def test_stray_times_do_not_stretch_the_buckets(spark):
+    # Made-up times: one in a hundred readings comes from a clock that was reset to 1970.
+    times = spark.range(10_000).selectExpr("if(id % 100 = 0, id, 1700000000000 + id * 1000) AS ts")
+    origin, width = bucket_width(times, "ts", rows_per_bucket=500)
+    largest = times.groupBy(F.floor((F.col("ts") - origin) / width)).count().agg(F.max("count")).first()[0]
+    assert largest <= 1500

@@ -11,6 +11,8 @@ import pkgutil
 import pytest
 
 import eventlens.plans
+from eventlens.plans import lateness, orders, readings, sensors, shop, words
+from eventlens.sources import read_table
 
 # Jobs that write through a sink before returning; their plans are reads of the sink.
 SINK_JOBS = {"csv_export", "json_topic_export", "kv_latest_upsert", "document_index_upsert", "jdbc_append_sink",
@@ -43,3 +45,34 @@ def test_plan_is_distributed(spark, data_root, job):
     if job.__name__ not in PYTHON_JOBS:
         for python_op in ("ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "AggregateInPandas", "PythonUDTF"):
             assert python_op not in plan, python_op
+
+
+def _table(spark, data_root, name):
+    return read_table(spark, os.path.join(data_root, "sf0.001"), name)
+
+
+@pytest.mark.parametrize("build,table", [
+    (shop.hot_items_from, "user_behavior"),
+    (words.word_count_from, "word_lines"),
+    (readings.split_outputs_from, "sensor_readings"),
+    (readings.parse_sensor_lines, "sensor_lines"),
+    (lateness.late_side_output_from, "sensor_readings"),
+    (sensors.rising_alert_from, "sensor_readings"),
+])
+def test_plans_behind_written_outputs_are_distributed(spark, data_root, build, table):
+    plan = build(_table(spark, data_root, table))._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "PythonUDTF"):
+        assert bad not in plan, bad
+
+
+def test_orders_and_payments_are_shuffled_once(spark, data_root):
+    events, receipts = _table(spark, data_root, "order_events"), _table(spark, data_root, "receipts")
+    for df in (orders.order_timeouts_from(events), orders.reconcile_payments_outputs(events, receipts)[0]):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_reconciliation_outputs_add_up_to_their_inputs(spark, data_root):
+    events, receipts = _table(spark, data_root, "order_events"), _table(spark, data_root, "receipts")
+    matched, lone_payments, lone_receipts = (df.count() for df in orders.reconcile_payments_outputs(events, receipts))
+    assert matched + lone_payments == orders.payments_of(events).count()
+    assert matched + lone_receipts == receipts.count()
