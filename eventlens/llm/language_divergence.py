@@ -3,8 +3,8 @@
 Each document gets two histograms: characters by class, and the commonest words
 of its language.  The sum over all sound documents of a language is its
 reference.  The Jensen-Shannon distance between the two says how unusual a
-document is.  Short texts vary a lot by chance, so they are judged only by the
-simple rules that come first: too few words, or too many of them in repeated
+document is.  Short texts stray further by chance, so their limit is wider.
+Simple rules come first: too few words, or too many of them in repeated
 three-word sequences.
 
 All of it is DataFrame expressions: a document is measured in place, and only
@@ -100,13 +100,15 @@ def divergence(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(each, F.lit(0.0), lambda a, x: a + x)))
 
 
-def judge_language(documents: DataFrame, least_words: int = 50, least_judged: int = 150, most_characters: float = 0.25, most_words: float = 0.25) -> DataFrame:
+def judge_language(documents: DataFrame, least_words: int = 50, steady_words: int = 150, most_characters: float = 0.25, most_words: float = 0.25) -> DataFrame:
     """Counts, distances to the language's reference and the verdict ``kept`` for each document.
 
     ``base_failed`` marks texts with fewer than ``least_words`` words or over half
-    of them in repeated sequences.  From ``least_judged`` words on, a text
-    is also refused if a distance exceeds its limit.  A missing language is a
-    language of its own; null texts have no words.
+    of them in repeated sequences.  Any other text is refused if a distance
+    exceeds its limit.  The limits hold as given from ``steady_words`` words on
+    and widen below, as the square of a sound text's distance grows with one
+    over its length.  A missing language is a language of its own; null texts
+    have no words.
     """
     rows = written(measured(documents), "text-measures").withColumn("base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     sums = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)]).alias(f"{name}_reference")
@@ -114,7 +116,9 @@ def judge_language(documents: DataFrame, least_words: int = 50, least_judged: in
     judged = rows.join(references, "language", "left").withColumns(
         {name: F.coalesce(divergence(F.col(column), F.col(f"{column}_reference")), F.lit(0.0)) for name, column in (("character_distance", "characters"), ("word_distance", "common_words"))}
     )
-    unusual = (F.col("n_words") >= least_judged) & ((F.col("character_distance") > most_characters) | (F.col("word_distance") > most_words))
+    by_chance = F.greatest(F.lit(0.0), 2 / F.greatest("n_words", F.lit(1)) - 2 / steady_words)
+    beyond = lambda name, most: F.col(name) > F.sqrt(most**2 + by_chance)
+    unusual = beyond("character_distance", most_characters) | beyond("word_distance", most_words)
     return judged.withColumn("kept", ~F.col("base_failed") & ~unusual).drop("characters", "common_words", "characters_reference", "common_words_reference", "language")
 
 

@@ -149,6 +149,15 @@ def test_labels_in_front_of_known_entities_reveal_others(spark, documents):
     assert spans[100] == [("identifier", 16, 26)] and spans[101] == []
 
 
+def test_short_texts_of_unusual_words_are_refused(spark, documents):
+    # Made-up sentences and made-up junk, all of 60 to 140 words.
+    small = "the of and to in a is that for was on with as it by".split()
+    sound = [(i, " ".join(f"{small[(i + k) % 15]} {chr(97 + k % 26)}{chr(97 + i % 25)}word{chr(97 + k // 26)}" for k in range(30 + i % 25))) for i in range(300)]
+    junk = [(1000 + n, " ".join(f"{k * 7919 % 10007}#{k}" for k in range(n))) for n in (60, 99, 100, 140)]
+    kept = {r["doc_id"]: r["kept"] for r in language_divergence.judge_language(documents(sound + junk)).select("document.doc_id", "kept").collect()}
+    assert kept == {i: i < 1000 for i in kept}
+
+
 def test_large_clusters_are_joined_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 7)
     base = [f"w{i}" for i in range(120)]
