@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.hash_filter import hash_filter, may_hold
-from eventlens.llm.tables import keyed, original_id, read_corpus, written
+from eventlens.llm.tables import keyed, original_id, read_corpus, without_rows, written
 from eventlens.llm.text_words import ALPHANUMERIC, find_words, hash_spans, slices, window_hashes
 
 
@@ -95,8 +95,8 @@ def shingle_runs(documents: DataFrame, table: np.ndarray, shortest: dict[int, in
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3) -> DataFrame:
     """Per document the words, the words inside benchmark windows, and the items found.
 
-    One row for each row of ``documents``: ``doc_id, n_words, n_hit, items``
-    (ids as strings, sorted).  Null or empty texts have no words; repeated rows
+    One row for each row of ``documents``: ``doc_id, text_key, n_words, n_hit,
+    items`` (ids as strings, sorted).  Null or empty texts have no words; repeated rows
     each get the same result; other columns of the inputs are ignored.
     """
     windows = written(benchmark_windows(benchmark, window_words, shingle_words), "benchmark-windows")
@@ -138,17 +138,17 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window_word
         lambda done: done["words"].cast("long"),
     )
     return scanned.select("id", "text_key", "n_words").join(hits.select("id", "text_key", covered.alias("n_hit"), "items"), ["id", "text_key"], "left").select(
-        original_id().alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        original_id().alias("doc_id"), "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that hold no passage of the benchmark.
 
-    Rows that share an id go together; rows without an id are judged by their text.
+    Each row is judged by its own text, whatever other rows share its id or have none.
     """
-    found = find_benchmark_items(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("found")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+    found = find_benchmark_items(documents, benchmark).filter("n_hit > 0")
+    return without_rows(documents, found)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

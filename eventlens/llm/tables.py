@@ -45,6 +45,13 @@ def original_id(column: str = "id") -> Column:
     return F.when(F.col(column) != LAST_ID, F.col(column))
 
 
+def without_rows(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents, all columns, but those whose id and text are among ``doc_id`` and ``text_key`` of ``found``."""
+    found = found.select(F.coalesce(F.col("doc_id"), F.lit(LAST_ID)).alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    row_id, text_key, _ = _keys("doc_id", "text")
+    return documents.join(found, (row_id == F.col("found_id")) & (text_key == F.col("found_key")), "left_anti")
+
+
 def packed(documents: DataFrame) -> DataFrame:
     """The ``keyed`` columns beside a struct ``document`` of all input columns but the text.
 

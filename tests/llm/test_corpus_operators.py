@@ -158,6 +158,15 @@ def test_short_texts_of_unusual_words_are_refused(spark, documents):
     assert kept == {i: i < 1000 for i in kept}
 
 
+def test_benchmark_passages_remove_only_the_rows_that_hold_them(spark, documents):
+    benchmark = spark.createDataFrame(BENCHMARK, "item_id bigint, text string")
+    item = BENCHMARK[0][1]
+    table = documents([(None, item), (None, "clean"), (None, None), (1, f"so {item}"), (1, "clean too"), (2, "clean")])
+    left = decontamination.without_benchmark_items(table, benchmark)
+    assert left.columns == table.columns
+    assert rows(left, "doc_id", "text") == sorted([(None, "clean"), (None, None), (1, "clean too"), (2, "clean")], key=repr)
+
+
 def test_large_clusters_are_joined_in_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 7)
     base = [f"w{i}" for i in range(120)]
