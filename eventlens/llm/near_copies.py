@@ -15,7 +15,9 @@ their Jaccard distance is at most 0.1.  The join has two levels.
   pivot and is also given to every other whose distance is greater by at most
   twice the threshold; by the triangle inequality the two ends of a link then
   meet in one region.  Regions are split further in the same way while that
-  makes them smaller, and then joined document by document.
+  makes them smaller, and then joined document by document.  A pair can meet in
+  several regions; it counts in the one around the nearest pivot of its first
+  document, which always holds both.
 
 Clusters too large for a task are cut into blocks, and each pair of blocks is
 joined by itself.
@@ -156,8 +158,15 @@ def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             more, waiting = [held], 0
 
 
-def link_cluster(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what is connected among the sets, found exactly; at most one fewer than sets."""
+def link_cluster(
+    sets: list[np.ndarray], percent: int, second: np.ndarray | None = None, count: Callable[[int, np.ndarray], None] | None = None
+) -> list[tuple[int, int]]:
+    """Links that connect what is connected among the sets, found exactly; at most one fewer than sets.
+
+    ``count`` is told of all links, each once: a set and others that it links
+    with.  With ``second``, which marks the sets of a second block, only links
+    between the two blocks are looked for.
+    """
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     tokens = np.split(flat, np.cumsum(sizes)[:-1])
@@ -166,53 +175,68 @@ def link_cluster(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     links: list[tuple[int, int]] = []
     reach = (100 - percent) / 100 + 1e-9
 
-    def distances(pivot: int, others: np.ndarray, packed: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Jaccard distances from a pivot; links found on the way join their groups."""
+    def compared(pivot: int, others: np.ndarray, packed: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles that a pivot has in common with others, and those that either has."""
         marked[tokens[pivot]] = True
         common = np.add.reduceat(marked[packed], starts, dtype=np.int64)
         marked[tokens[pivot]] = False
-        union = sizes[pivot] + sizes[others] - common
-        near = others[100 * common >= percent * union]
-        for other in near[np.unique(group[near], return_index=True)[1]]:
-            if group[other] != group[pivot]:
-                links.append((pivot, int(other)))
-                group[group == group[other]] = group[pivot]
-        return 1 - common / union
+        return common, sizes[pivot] + sizes[others] - common
 
     def pack(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.concatenate([tokens[i] for i in members]), np.concatenate(([0], np.cumsum(sizes[members])[:-1]))
 
-    regions = [np.arange(len(sets))]
+    # Each region has its members and which of them count their links to later sets here.
+    regions = [(np.arange(len(sets)), np.ones(len(sets), bool))]
     while regions:
-        members = regions.pop()
-        if len(np.unique(group[members])) < 2:
+        members, counting = regions.pop()
+        if len(members) < 2 or not counting.any() or (second is not None and len(np.unique(second[members])) < 2):
             continue
+        to_first = np.zeros(len(members))
         if len(members) > 8 * PIVOTS:
             pivots = members[np.linspace(0, len(members) - 1, PIVOTS).astype(int)]
-            away = np.stack([distances(p, members, *pack(members)) for p in pivots])
+            whole = pack(members)
+            away = np.stack([1 - common / union for common, union in (compared(p, members, *whole) for p in pivots)])
             inside = away <= away.min(axis=0) + 2 * reach
             if inside.sum() <= 2 * len(members) and inside.sum(axis=1).max() < 0.9 * len(members):
-                regions += [members[x] for x in inside]
+                nearest = away.argmin(axis=0)
+                regions += [(members[x], counting[x] & (nearest[x] == i)) for i, x in enumerate(inside)]
                 continue
-            members = members[np.argsort(away[0], kind="stable")]
-            to_first = np.sort(away[0])
-        else:
-            to_first = None
-        packed, starts = pack(members)
+            order = np.argsort(away[0], kind="stable")
+            members, counting, to_first = members[order], counting[order], away[0][order]
+        counts_here = np.zeros(len(sets), bool)
+        counts_here[members[counting]] = True
+        ones = np.arange(len(members)) if second is None else np.flatnonzero(~second[members])
+        others = ones if second is None else np.flatnonzero(second[members])
+        partners, distance = members[others], to_first[others]
+        packed, starts = pack(partners)
         ends = np.append(starts[1:], len(packed))
-        for i, pivot in enumerate(members[:-1]):
-            # Sorted by the distance to one pivot, partners of a document lie within the threshold behind it.
-            to = len(members) if to_first is None else int(np.searchsorted(to_first, to_first[i] + reach, side="right"))
-            if to > i + 1 and (group[members[i + 1 : to]] != group[pivot]).any():
-                distances(pivot, members[i + 1 : to], packed[starts[i + 1] : ends[to - 1]], starts[i + 1 : to] - starts[i + 1])
+        for i, at in enumerate(ones):
+            # Sorted by the distance to one pivot, partners of a document lie within the threshold around it.
+            begin = i + 1 if second is None else int(np.searchsorted(distance, to_first[at] - reach))
+            end = int(np.searchsorted(distance, to_first[at] + reach, side="right"))
+            if begin >= end:
+                continue
+            one, near = members[at], partners[begin:end]
+            common, union = compared(one, near, packed[starts[begin] : ends[end - 1]], starts[begin:end] - starts[begin])
+            near = near[100 * common >= percent * union]
+            near = near[counts_here[np.minimum(one, near)]]
+            if count and len(near):
+                count(one, near)
+            for other in near[np.unique(group[near], return_index=True)[1]]:
+                if group[other] != group[one]:
+                    links.append((int(one), int(other)))
+                    group[group == group[other]] = group[one]
     return links
 
 
 def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``documents``.
+    """``doc_id, text_key, n_shingles, n_links, component_id, first`` for each row of ``documents``.
 
     Documents link when their shingle sets have ``percent`` in a hundred in
     common; ``component_id`` is the smallest ``doc_id`` that links lead to.
+    ``n_links`` counts the other texts that a document's text links with, each
+    once however many rows have it.  ``first`` marks the row that stands for
+    its group: that with the smallest id, and of several texts with this id one.
     A text without words links with nothing.  A row without a ``doc_id`` takes
     part; where a group has no ids at all, ``component_id`` is null.
     """
@@ -278,34 +302,55 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cluster in sorted_groups(batches, "component", "left", "right"):
-            nodes = cluster.column("node").to_numpy()
-            links = link_cluster([np.frombuffer(x.as_buffer(), np.uint64) for x in cluster.column("shingles")], percent)
-            if links:
-                a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
+            nodes, n_texts = (cluster.column(name).to_numpy() for name in ("node", "n_texts"))
+            across = cluster.column("left")[0] != cluster.column("right")[0]
+            linked = np.zeros(len(nodes), np.int64)
+
+            def count(one: int, near: np.ndarray) -> None:
+                linked[one] += n_texts[near].sum()
+                linked[near] += n_texts[one]
+
+            second = cluster.column("second").to_numpy(zero_copy_only=False) if across else None
+            links = link_cluster([np.frombuffer(x.as_buffer(), np.uint64) for x in cluster.column("shingles")], percent, second, count)
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            some = np.flatnonzero(linked)
+            columns = np.concatenate([nodes[a], nodes[some]]), np.concatenate([nodes[b], nodes[some]]), np.concatenate([np.zeros(len(a), np.int64), linked[some]])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["a", "b", "n_links"])
 
     clustered = context.broadcast(hash_filter(sets.join(clusters, "node"), F.col("text_key")))
     texts = rows.select("text_key", "text").mapInArrow(held_by(clustered), "text_key bigint, text string")
     members = texts.mapInArrow(gather, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     own = F.expr("cast(pmod(xxhash64(node), blocks) AS INT)")
+    smallest = (
+        sets.filter("n_shingles > 0").groupBy("node", "text_key").agg(F.min("id").alias("id"))
+        .groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("smallest"), F.count("*").alias("n_texts"))
+    )
     pairs = (
-        clusters.join(blocks, "component")
-        .select("component", "node", own.alias("block"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-        .select("component", "node", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+        clusters.join(blocks, "component").join(smallest, "node")
+        .select("component", "node", "n_texts", own.alias("block"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+        .select("component", "node", "n_texts", (F.col("block") > F.col("other")).alias("second"), F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
     )
     keys = ["component", "left", "right"]
-    links = pairs.join(members, "node").repartition(*keys).sortWithinPartitions(*keys).select(*keys, "node", "shingles").mapInArrow(link, "a bigint, b bigint")
-    groups = connected_components(links)
-
-    smallest = sets.filter("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
-    joined = smallest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = joined.join(joined.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("node", "component_id")
+    dealt = pairs.join(members, "node").repartition(*keys).sortWithinPartitions(*keys).select(*keys, "node", "n_texts", "second", "shingles")
+    # Besides the links, each set has a row to itself with the number of texts that it links with.
+    links = written(dealt.mapInArrow(link, "a bigint, b bigint, n_links bigint"), "near-links")
+    groups = connected_components(links.filter("a != b").select("a", "b"))
+    n_links = links.filter("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
+
+    joined = smallest.join(groups, "node", "left").join(n_links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = joined.join(joined.groupBy("component").agg(F.min("smallest").alias("head")), "component").select(
+        "node", "head", (F.coalesce("n_links", F.lit(0)) + F.col("n_texts") - 1).alias("n_links")
+    )
     return (
-        sets.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
+        sets.select("id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("node")).alias("node"))
         .join(named, "node", "left")
-        .withColumn("component_id", F.coalesce("component_id", "id"))
-        .select(original_id().alias("doc_id"), "n_shingles", original_id("component_id").alias("component_id"))
+        .withColumn("component_id", F.coalesce("head.id", "id"))
+        .select(
+            original_id().alias("doc_id"), "text_key", "n_shingles", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+            original_id("component_id").alias("component_id"),
+            F.coalesce(F.struct("id", "text_key") == F.col("head"), F.lit(True)).alias("first"),
+        )
     )
 
 
@@ -321,4 +366,5 @@ def without_near_copies(documents: DataFrame, shingle_words: int = 5, percent: i
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by three-word shingles that agree by nine tenths."""
-    return near_copy_groups(read_corpus(spark, data_dir, "documents"), shingle_words=3, percent=90)
+    groups = near_copy_groups(read_corpus(spark, data_dir, "documents"), shingle_words=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")

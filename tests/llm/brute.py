@@ -52,6 +52,7 @@ def near_copies(documents, size=3, percent=90):
     for d, s in sets.items():
         for x in s:
             holders[x].append(d)
+    texts, linked = dict(documents), defaultdict(set)
     common = defaultdict(int)
     for ds in holders.values():
         for i, a in enumerate(ds):
@@ -61,7 +62,9 @@ def near_copies(documents, size=3, percent=90):
         if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n):
             x, y = root(a), root(b)
             group[max(x, y)] = min(x, y)
-    return [(d, len(s), root(d)) for d, s in sets.items()]
+            linked[a].add(texts[b])
+            linked[b].add(texts[a])
+    return [(d, len(s), root(d), len(linked[d] - {texts[d]})) for d, s in sets.items()]
 
 
 def line_removal(documents, least=10):

@@ -57,7 +57,7 @@ def test_odd_rows_match_the_plain_versions(spark, documents):
     benchmark = spark.createDataFrame(BENCHMARK, "item_id bigint, text string")
     found = decontamination.find_benchmark_items(table, benchmark)
     assert rows(found, "doc_id", "n_words", "n_hit") == sorted([r[:3] for r in brute.contamination(ROWS, BENCHMARK)], key=repr)
-    assert rows(near_copies.near_copy_groups(table, 3, 90)) == sorted(brute.near_copies(ROWS), key=repr)
+    assert rows(near_copies.near_copy_groups(table, 3, 90), "doc_id", "n_shingles", "component_id", "n_links") == sorted(brute.near_copies(ROWS), key=repr)
     lines = line_dedup.drop_repeated_lines(table)
     assert rows(lines, "document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256)) == sorted(brute.line_removal(ROWS), key=repr)
     passages = passage_dedup.remove_repeated_passages(table)
@@ -176,7 +176,8 @@ def test_large_clusters_are_joined_in_blocks(spark, documents, monkeypatch):
         for k in range(i % 6):
             words[(i * 7 + k * 13) % 120] = f"other{i}"
         texts.append((i, " ".join(words)))
-    assert rows(near_copies.near_copy_groups(documents(texts), 3, 90)) == sorted(brute.near_copies(texts), key=repr)
+    got = near_copies.near_copy_groups(documents(texts), 3, 90)
+    assert rows(got, "doc_id", "n_shingles", "component_id", "n_links") == sorted(brute.near_copies(texts), key=repr)
 
 
 def test_clusters_split_around_pivots_lose_no_link():
@@ -198,6 +199,11 @@ def test_clusters_split_around_pivots_lose_no_link():
 
     every = [(a, b) for a in range(600) for b in range(a % 30, a, 30) if 100 * len(texts[a] & texts[b]) >= 90 * len(texts[a] | texts[b])]
     assert groups(near_copies.link_cluster(sets, 90)) == groups(every)
+    second = np.arange(600) % 7 < 3
+    for mask, wanted in ((None, every), (second, [(a, b) for a, b in every if second[a] != second[b]])):
+        counted = []
+        near_copies.link_cluster(sets, 90, mask, lambda one, near: counted.extend((max(one, x), min(one, x)) for x in near))
+        assert sorted(counted) == sorted(wanted)
 
 
 def test_shared_shingles_are_counted_alike_however_often_they_are_passed_on(monkeypatch):
