@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.hash_filter import hash_filter, may_hold
-from eventlens.llm.tables import keyed, original_id, read_corpus, written
+from eventlens.llm.tables import keyed, original_id, read_corpus, without_rows, written
 from eventlens.llm.text_words import NOT_BLANK, find_words, hash_spans, mixed, slices, sorted_groups, window_hashes
 
 #: Documents of a cluster that one task joins with each other.
@@ -357,11 +357,13 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
 def without_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns, with one left of each group of near copies: that with the smallest id.
 
-    Of rows that share this id, one stays.  Groups without any id keep all rows.
+    Rows without an id come last.  Different texts that share an id are judged
+    apart; of rows equal in id and text, one stays.  Texts without words are
+    no copies and all stay.
     """
-    groups = near_copy_groups(documents, shingle_words, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    others = documents.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
-    return others.filter("doc_id IS NULL").unionByName(others.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
+    others = without_rows(documents, near_copy_groups(documents, shingle_words, percent).filter("NOT first"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return others.filter(~has_words).unionByName(others.filter(has_words).dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     assert rows(near_copies.near_copy_groups(table, 3, 90), "component_id") == [(1,), (1,), (1,), (2,), (2,)]
-    assert rows(near_copies.without_near_copies(table), "doc_id") == [(1,), (2,), (None,), (None,)]
+    assert rows(near_copies.without_near_copies(table), "doc_id") == [(1,), (2,)]
     assert rows(line_dedup.drop_repeated_lines(table), "document.doc_id", "n_dropped") == [(1, 0), (1, 0), (2, 0), (None, 1), (None, 1)]
     assert rows(passage_dedup.remove_repeated_passages(table), "document.doc_id", "n_removed") == [(1, 0), (1, 0), (2, 0), (None, 0), (None, 60)]
     for df in (table, nothing):
@@ -180,6 +180,13 @@ def test_large_clusters_are_joined_in_blocks(spark, documents, monkeypatch):
     assert rows(got, "doc_id", "n_shingles", "component_id", "n_links") == sorted(brute.near_copies(texts), key=repr)
 
 
+def test_only_real_copies_are_removed_whatever_their_ids(spark, documents):
+    table = documents([(1, PASSAGE), (1, LINE), (1, LINE), (2, f"{PASSAGE} end"), (2, "a text of its own"), (None, PASSAGE), (None, "no copy"), (None, None)])
+    assert rows(near_copies.without_near_copies(table), "doc_id", "text") == sorted(
+        [(1, PASSAGE), (1, LINE), (2, "a text of its own"), (None, "no copy"), (None, None)], key=repr
+    )
+
+
 def test_clusters_split_around_pivots_lose_no_link():
     rng = np.random.default_rng(5)
     centres = [rng.integers(0, 1 << 60, 80).astype(np.uint64) for _ in range(30)]
