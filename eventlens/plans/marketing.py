@@ -1,4 +1,4 @@
-"""App-marketing and ad-click counts.
+"""App-marketing and ad-click counts, and purchases credited to channels.
 
 Values are grouped exactly as written: case and blanks make different
 groups and null is a group of its own.  Grouped counts aggregate partially
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.running import Running, keyed_running
 from eventlens.sources import read_table
 
 
@@ -48,3 +49,39 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AD_CLICKS_BY_PROVINCE_SQL = "SELECT province, ad_id, count(*) AS cnt FROM ad_clicks GROUP BY ALL"
+
+
+def purchase_attribution_from(behavior: DataFrame, touches: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Every purchase with the latest marketing event of its buyer at or before it.
+
+    Purchases and marketing events are put on one time line per user (a
+    marketing event comes first at equal times) and each purchase takes the
+    running maximum of the events before it.  A user with very many rows is
+    spread over time buckets, and no purchase ever meets all of its
+    user's events.  Purchases that nothing precedes keep nulls.
+    """
+    purchases = behavior.where(F.col("behavior") == "buy").select(
+        "user_id", (F.col("ts") * 1000).alias("at"), F.lit(1).alias("side"), F.col("log_pos").alias("pos"), "item_id"
+    )
+    events = touches.select(
+        "user_id", F.col("ts").alias("at"), F.lit(0).alias("side"), F.col("seq").alias("pos"), F.struct("ts", "seq", "channel").alias("touch")
+    )
+    line = purchases.unionByName(events, allowMissingColumns=True)
+    latest = keyed_running(line, ["user_id"], ["at", "side", "pos"], [Running("last_touch", "max", F.col("touch"))], rows_per_bucket)
+    return latest.where(F.col("side") == 1).select(
+        F.col("pos").alias("log_pos"), "user_id", "item_id", F.col("last_touch.seq").alias("touch_seq"), F.col("last_touch.channel").alias("channel")
+    )
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases credited to the marketing channel that last reached their buyer."""
+    return purchase_attribution_from(read_table(spark, data_dir, "user_behavior"), read_table(spark, data_dir, "marketing_events"))
+
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH t AS (SELECT user_id, ts, seq, channel FROM marketing_events
+           QUALIFY row_number() OVER (PARTITION BY user_id, ts ORDER BY seq DESC) = 1),
+b AS (SELECT log_pos, user_id, item_id, ts * 1000 AS at FROM user_behavior WHERE behavior = 'buy')
+SELECT b.log_pos, b.user_id, b.item_id, t.seq AS touch_seq, t.channel
+FROM b ASOF LEFT JOIN t ON b.user_id = t.user_id AND b.at >= t.ts
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.running import Running, keyed_running
 from eventlens.session import scratch_dir
 from eventlens.sinks.outputs import write_outputs
 from eventlens.sources import read_table
@@ -126,3 +127,61 @@ SELECT p.order_id, p.tx_id, p.seq AS pay_seq, p.event_time AS pay_time, r.seq AS
        r.pay_channel
 FROM p JOIN r USING (tx_id, k)
 """
+
+
+def order_settlement_from(events: DataFrame, receipts: DataFrame, limit_s: int = PAY_WINDOW_S, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Where every order stands: paid in time, confirmed by the provider, or stuck before.
+
+    Per order, a payment counts as the answer to the order's first create if
+    any create precedes it, so one running count of creates and one
+    aggregation find both; an order with very many events is spread over
+    its time buckets.  The payment's transaction id then leads to the earliest
+    receipt.  Orders without such an id are dealt by order id in that join,
+    as they would all meet in one task otherwise.
+    """
+    rows = events.where(F.col("event_type").isin("create", "pay")).select("seq", "order_id", "event_type", "event_time", "tx_id")
+    is_create = F.col("event_type") == "create"
+    after = keyed_running(rows, ["order_id"], ["event_time", "seq"], [Running("creates", "count", F.when(is_create, 1))], rows_per_bucket)
+    event = F.struct("event_time", "seq", "tx_id")
+    orders = after.groupBy("order_id").agg(
+        F.min(F.when(is_create, event)).alias("create"),
+        F.min(F.when(~is_create & (F.col("creates") > 0), event)).alias("answer"),
+        F.min(F.when(~is_create, event)).alias("first_pay"),
+    )
+    pay = F.when(F.col("create").isNull(), F.col("first_pay")).otherwise(F.col("answer"))
+    orders = orders.withColumn("pay", pay).select(
+        "order_id", F.col("create.event_time").alias("create_time"), F.col("pay.event_time").alias("pay_time"), F.col("pay.tx_id").alias("tx_id"),
+        F.when(F.coalesce(F.col("pay.tx_id"), F.lit("")) == "", F.col("order_id")).alias("unnamed"),
+    )
+    first_receipts = receipts.where(F.col("tx_id") != "").groupBy(F.col("tx_id").alias("receipt_tx")).agg(F.min("event_time").alias("receipt_time"))
+    named = F.coalesce(F.col("unnamed"), F.lit(-1)) == F.col("receipt_side")
+    joined = orders.join(
+        first_receipts.withColumn("receipt_side", F.lit(-1).cast("long")), (F.col("tx_id") == F.col("receipt_tx")) & named, "left"
+    )
+    unpaid = F.col("pay_time").isNull() | (F.col("pay_time") - F.col("create_time") >= limit_s)
+    return joined.select(
+        "order_id", "create_time", "pay_time", "tx_id", "receipt_time",
+        F.when(F.col("create_time").isNull(), "no_create").when(unpaid, "timeout")
+        .when(F.col("receipt_time").isNull(), "unconfirmed").otherwise("settled").alias("status"),
+    )
+
+
+def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order from its creation through payment to the provider's receipt, with its status."""
+    return order_settlement_from(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "receipts"))
+
+
+ORDER_SETTLEMENT_SQL = """
+WITH e AS (SELECT * FROM order_events WHERE event_type IN ('create', 'pay')),
+c AS (SELECT order_id, event_time, seq FROM e WHERE event_type = 'create'
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, seq) = 1),
+p AS (SELECT e.order_id, e.event_time, e.tx_id FROM e LEFT JOIN c USING (order_id)
+      WHERE event_type = 'pay' AND (c.seq IS NULL OR (e.event_time, e.seq) > (c.event_time, c.seq))
+      QUALIFY row_number() OVER (PARTITION BY e.order_id ORDER BY e.event_time, e.seq) = 1),
+r AS (SELECT tx_id, min(event_time) AS receipt_time FROM receipts WHERE tx_id <> '' GROUP BY tx_id)
+SELECT o.order_id, c.event_time AS create_time, p.event_time AS pay_time, p.tx_id, r.receipt_time,
+  CASE WHEN c.order_id IS NULL THEN 'no_create'
+       WHEN p.order_id IS NULL OR p.event_time - c.event_time >= 900 THEN 'timeout'
+       WHEN r.tx_id IS NULL THEN 'unconfirmed' ELSE 'settled' END AS status
+FROM (SELECT DISTINCT order_id FROM e) o LEFT JOIN c USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN r ON r.tx_id = p.tx_id
+"""

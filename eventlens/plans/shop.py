@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import floor_div, seconds_to_timestamp
 from eventlens.operators.prefix import global_running
+from eventlens.operators.running import Running, keyed_running
 from eventlens.operators.topk import top_k
 from eventlens.operators.windows import sliding_sums
 from eventlens.session import ensure_utc, scratch_dir
@@ -213,3 +214,45 @@ def approx_hourly_unique_visitors(spark: SparkSession, data_dir: str) -> DataFra
     """Approximate distinct visitors per UTC hour."""
     ensure_utc(spark)
     return approx_hourly_unique_visitors_from(read_table(spark, data_dir, "user_behavior"))
+
+
+def purchase_funnel_from(behavior: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Per item, the users who viewed it, then put it in the cart, then bought it.
+
+    Of a user's views of an item only the first matters and of the purchases
+    only the last, so the log shrinks to those and the cart rows before
+    anything is put in order.  A running count of views tells which cart
+    rows come after the first view; a purchase counts if it comes after the
+    earliest of these.
+    """
+    at = F.struct("ts", "log_pos")
+    edges = behavior.where(F.col("behavior").isin("pv", "buy")).groupBy("user_id", "item_id", "behavior").agg(
+        F.when(F.col("behavior") == "pv", F.min(at)).otherwise(F.max(at)).alias("at")
+    )
+    carts = behavior.where(F.col("behavior") == "cart").select("user_id", "item_id", "behavior", at.alias("at"))
+    steps = edges.unionByName(carts).select("user_id", "item_id", "behavior", "at.*")
+    viewed = Running("views", "count", F.when(F.col("behavior") == "pv", 1))
+    ordered = keyed_running(steps, ["user_id", "item_id"], ["ts", "log_pos"], [viewed], rows_per_bucket)
+    cart = F.min(F.when((F.col("behavior") == "cart") & (F.col("views") > 0), at))
+    users = ordered.groupBy("user_id", "item_id").agg(
+        F.max(F.col("behavior") == "pv").alias("viewer"), cart.alias("cart"), F.max(F.when(F.col("behavior") == "buy", at)).alias("bought")
+    )
+    return users.where("viewer").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count("cart").alias("carters"), F.count_if(F.col("bought") > F.col("cart")).alias("buyers")
+    )
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers, carters and buyers of every item, each step after the one before."""
+    return purchase_funnel_from(read_table(spark, data_dir, "user_behavior"))
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, item_id, min((ts, log_pos)) AS at FROM user_behavior WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT b.user_id, b.item_id, min((b.ts, b.log_pos)) AS at FROM user_behavior b JOIN v USING (user_id, item_id)
+      WHERE behavior = 'cart' AND (b.ts, b.log_pos) > v.at GROUP BY ALL),
+p AS (SELECT DISTINCT b.user_id, b.item_id FROM user_behavior b JOIN c USING (user_id, item_id)
+      WHERE behavior = 'buy' AND (b.ts, b.log_pos) > c.at)
+SELECT v.item_id, count(*) AS viewers, count(c.user_id) AS carters, count(p.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN p USING (user_id, item_id) GROUP BY v.item_id
+"""
