@@ -103,9 +103,13 @@ def _run_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int)
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
-    """64-bit hash of each byte span."""
-    letters = mixed(np.arange(256, dtype=np.uint64) + np.uint64(1000 * seed + 17))
-    return mixed(_run_sums(letters[data], start, end, 0x2545F4914F6CDD1D) + (end - start).astype(np.uint64))
+    """64-bit hash of each byte span: the sum of one random value per byte and place in the span."""
+    length = end - start
+    first = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(first, length)
+    total = np.zeros(len(place) + 1, np.uint64)
+    np.cumsum(mixed((place << 8) + data[np.repeat(start, length) + place] + (seed << 48)), out=total[1:])
+    return mixed(total[first + length] - total[first] + length.astype(np.uint64))
 
 
 def window_hashes(word: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -69,6 +69,19 @@ def test_odd_rows_match_the_plain_versions(spark, documents):
     assert rows(counts, "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed") == sorted(brute.text_counts(ROWS), key=repr)
 
 
+def test_patterned_words_and_lines_are_not_taken_for_copies(spark, documents):
+    a, b = "a", "b"
+    while len(a) < 4096:
+        a, b = a + b, b + a
+    # Made up for the test: two words that sums of powers can't tell apart in 64-bit arithmetic.
+    table = documents([(1, a), (2, b), (3, f"{a} " * 60), (4, f"{b} " * 60)])
+    assert rows(line_dedup.drop_repeated_lines(table), "n_dropped") == [(0,)] * 4
+    assert rows(near_copies.near_copy_groups(table, 3, 90), "component_id") == [(1,), (2,), (3,), (4,)]
+    assert rows(passage_dedup.remove_repeated_passages(table), "document.doc_id", "n_removed") == [(1, 0), (2, 0), (3, 0), (4, 0)]
+    found = decontamination.find_benchmark_items(table, spark.createDataFrame([(1, a)], "item_id bigint, text string"))
+    assert rows(found, "doc_id", "n_hit") == [(1, 1), (2, 0), (3, 60), (4, 0)]
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark, documents):
     table = documents([(None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (None, LINE), (2, LINE)])
     nothing = documents([])
