@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 
 def sha(text: str) -> str:
@@ -140,3 +141,22 @@ def text_counts(documents):
         lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0d]", x)]
         failed = len(w) < 50 or 100 * len(again) > 50 * len(w)
         yield doc_id, len(w), sum(map(len, w)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again), failed
+
+
+def ranked_search(documents, items, k=50):
+    def terms(text):
+        return re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", text or "")
+
+    words = [(doc_id, Counter(lowered(t) for t in terms(text))) for doc_id, text in documents]
+    words = [(doc_id, w) for doc_id, w in words if w]
+    n, total = len(words), sum(sum(w.values()) for _, w in words)
+    holders = Counter(t for _, w in words for t in w)
+    for item, text in items:
+        found = []
+        for doc_id, w in words:
+            m, score = 50 + (50 * sum(w.values()) * n) // total, 0
+            for t in {lowered(t) for t in terms(text)} & set(w):
+                score += math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) * ((1_000_000_000 * w[t]) // (1000 * w[t] + 20 * m))
+            if score:
+                found.append((-score, doc_id is None, doc_id or 0, doc_id))
+        yield from ((item, i, x[3], -x[0]) for i, x in enumerate(sorted(found)[:k], 1))
