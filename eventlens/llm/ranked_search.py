@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.hash_filter import hash_filter, may_hold
 from eventlens.llm.tables import keyed, original_id, read_corpus, written
-from eventlens.llm.text_words import ALPHANUMERIC, find_words, hash_spans, slices
+from eventlens.llm.text_words import ALPHANUMERIC, find_words, hash_spans, ranges, slices
 
 #: Entries in the impact lists of a shard, about 50 bytes each; a task works on one shard at a time.
 SHARD_ENTRIES = 2_000_000
@@ -55,12 +55,6 @@ class ImpactLists(NamedTuple):
     start: np.ndarray
 
 
-def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges ``start:end``, one range after the other."""
-    length = end - start
-    return np.arange(int(length.sum())) + np.repeat(start - (np.cumsum(length) - length), length)
-
-
 def impact_lists(ids: np.ndarray, first: np.ndarray, term: np.ndarray, impact: np.ndarray, n_terms: int) -> ImpactLists:
     order = np.lexsort((-impact, term))
     place = np.empty_like(order)

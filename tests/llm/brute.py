@@ -160,3 +160,33 @@ def ranked_search(documents, items, k=50):
             if score:
                 found.append((-score, doc_id is None, doc_id or 0, doc_id))
         yield from ((item, i, x[3], -x[0]) for i, x in enumerate(sorted(found)[:k], 1))
+
+
+def token_alignment(documents, first, second):
+    """``first`` and ``second`` turn a text into a list of (id, bytes)."""
+    linked, found = {}, []
+    for doc_id, text in documents:
+        a, b = (first(text), second(text)) if text else ([], [])
+        whole = (" " + (text or "")).encode()
+        if b"".join(x for _, x in a) != whole or b"".join(x for _, x in b) != whole:
+            a, b = [], []
+        groups, held, i, j = [], ([], []), 0, 0
+        while i < len(a) or j < len(b):
+            reached = [sum(len(x) for _, x in tokens) for tokens in held]
+            side = int(reached[1] < reached[0]) if i < len(a) and j < len(b) else int(i == len(a))
+            held[side].append((a, b)[side][(i, j)[side]])
+            i, j = i + (side == 0), j + (side == 1)
+            if sum(len(x) for _, x in held[0]) == sum(len(x) for _, x in held[1]):
+                groups.append(([t for t, _ in held[0]], [t for t, _ in held[1]]))
+                held = ([], [])
+        links = [(x, y) for g in groups for x in g[0] for y in g[1]]
+        found.append((doc_id, len(a), len(b), groups, links))
+        for link in set(links):
+            linked[link] = linked.get(link, 0) + 1
+    highest = {}
+    for (x, _), n in linked.items():
+        highest[x] = max(n, highest.get(x, 0))
+    for doc_id, n_a, n_b, groups, links in found:
+        text = ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
+        best = sum(linked[x, y] == highest[x] for x, y in links)
+        yield doc_id, n_a, n_b, len(groups), len(links), best, sum(linked[x] for x in links), sha(text) if groups else ""
