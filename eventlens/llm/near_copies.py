@@ -164,7 +164,7 @@ def link_cluster(
     """Links that connect what is connected among the sets, found exactly; at most one fewer than sets.
 
     ``count`` is told of all links, each once: a set and others that it links
-    with.  With ``second``, which marks the sets of a second block, only links
+    with.  Without it, sets that are connected already aren't compared.  With ``second``, which marks the sets of a second block, only links
     between the two blocks are looked for.
     """
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -217,6 +217,8 @@ def link_cluster(
             if begin >= end:
                 continue
             one, near = members[at], partners[begin:end]
+            if not count and (group[near] == group[one]).all():
+                continue
             common, union = compared(one, near, packed[starts[begin] : ends[end - 1]], starts[begin:end] - starts[begin])
             near = near[100 * common >= percent * union]
             near = near[counts_here[np.minimum(one, near)]]
@@ -229,13 +231,14 @@ def link_cluster(
     return links
 
 
-def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
     """``doc_id, text_key, n_shingles, n_links, component_id, first`` for each row of ``documents``.
 
     Documents link when their shingle sets have ``percent`` in a hundred in
     common; ``component_id`` is the smallest ``doc_id`` that links lead to.
     ``n_links`` counts the other texts that a document's text links with, each
-    once however many rows have it.  ``first`` marks the row that stands for
+    once however many rows have it; without ``count_links`` it is null, and large
+    groups take less work.  ``first`` marks the row that stands for
     its group: that with the smallest id, and of several texts with this id one.
     A text without words links with nothing.  A row without a ``doc_id`` takes
     part; where a group has no ids at all, ``component_id`` is null.
@@ -311,7 +314,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
                 linked[near] += n_texts[one]
 
             second = cluster.column("second").to_numpy(zero_copy_only=False) if across else None
-            links = link_cluster([np.frombuffer(x.as_buffer(), np.uint64) for x in cluster.column("shingles")], percent, second, count)
+            links = link_cluster([np.frombuffer(x.as_buffer(), np.uint64) for x in cluster.column("shingles")], percent, second, count if count_links else None)
             a, b = np.array(links, np.int64).reshape(-1, 2).T
             some = np.flatnonzero(linked)
             columns = np.concatenate([nodes[a], nodes[some]]), np.concatenate([nodes[b], nodes[some]]), np.concatenate([np.zeros(len(a), np.int64), linked[some]])
@@ -347,7 +350,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 5, percent: int
         .join(named, "node", "left")
         .withColumn("component_id", F.coalesce("head.id", "id"))
         .select(
-            original_id().alias("doc_id"), "text_key", "n_shingles", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
+            original_id().alias("doc_id"), "text_key", "n_shingles", F.when(F.lit(count_links), F.coalesce("n_links", F.lit(0).cast("long"))).alias("n_links"),
             original_id("component_id").alias("component_id"),
             F.coalesce(F.struct("id", "text_key") == F.col("head"), F.lit(True)).alias("first"),
         )
@@ -361,7 +364,7 @@ def without_near_copies(documents: DataFrame, shingle_words: int = 5, percent: i
     apart; of rows equal in id and text, one stays.  Texts without words are
     no copies and all stay.
     """
-    others = without_rows(documents, near_copy_groups(documents, shingle_words, percent).filter("NOT first"))
+    others = without_rows(documents, near_copy_groups(documents, shingle_words, percent, count_links=False).filter("NOT first"))
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return others.filter(~has_words).unionByName(others.filter(has_words).dropDuplicates(["doc_id", "text"]))
 

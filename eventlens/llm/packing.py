@@ -49,7 +49,7 @@ def bucket_bounds(counts: np.ndarray, buckets: int) -> list[int]:
 
 
 def cut_pieces(documents: DataFrame, context: int) -> DataFrame:
-    """Pieces of at most ``context`` tokens: their number in the document, tokens, and character span."""
+    """Pieces of at most ``context`` tokens: their number in the document, character span, tokens and text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,17 +65,20 @@ def cut_pieces(documents: DataFrame, context: int) -> DataFrame:
                 full = tokens > 0
                 first = (words.first[row] + number * context)[full]
                 text_start = characters[text_bytes(part.column("text"))[1]]
-                begin[full] = characters[words.start[first]] - text_start[row[full]]
-                end[full] = characters[words.end[first + tokens[full] - 1]] - text_start[row[full]]
+                opens, closes = words.start[first], words.end[first + tokens[full] - 1]
+                begin[full] = characters[opens] - text_start[row[full]]
+                end[full] = characters[closes] - text_start[row[full]]
+                texts = np.full(len(row), "", object)
+                texts[full] = [words.data[a:b].tobytes().decode() for a, b in zip(opens, closes)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), part.column("text_key").take(pa.array(row)), *map(pa.array, (number, begin, end, tokens))],
-                    ["id", "text_key", "piece", "begin", "end", "n_tokens"],
+                    [part.column("id").take(pa.array(row)), part.column("text_key").take(pa.array(row)), *map(pa.array, (number, begin, end, tokens)), pa.array(texts, pa.string())],
+                    ["id", "text_key", "piece", "begin", "end", "n_tokens", "text"],
                 )
 
-    return documents.mapInArrow(cut, "id bigint, text_key bigint, piece bigint, begin bigint, end bigint, n_tokens bigint")
+    return documents.mapInArrow(cut, "id bigint, text_key bigint, piece bigint, begin bigint, end bigint, n_tokens bigint, text string")
 
 
-def pack(documents: DataFrame, context: int = 2048, buckets: int = 8, batch_tokens: int = 65_536) -> DataFrame:
+def pack(documents: DataFrame, context: int = 2048, buckets: int = 8, batch_tokens: int = 65_536, with_text: bool = False) -> DataFrame:
     """One row for each piece of text: where it lies and in which batch it goes.
 
     ``doc_id, piece, begin, end`` (characters, end exclusive), ``n_tokens``,
@@ -83,8 +86,11 @@ def pack(documents: DataFrame, context: int = 2048, buckets: int = 8, batch_toke
     are numbered within their bucket and hold ``batch_tokens // padded_tokens``
     pieces; only the last of a bucket may hold fewer.  A null or empty text is
     one piece without tokens.  Repeated rows are packed as often as they occur.
+    ``with_text`` adds the piece itself as ``text``.
     """
-    pieces = written(cut_pieces(keyed(documents), context), "pieces")
+    cut = cut_pieces(keyed(documents), context).withColumn("row", F.monotonically_increasing_id())
+    pieces = written(cut if with_text else cut.drop("text"), "pieces")
+    texts = pieces.select("row", "text") if with_text else None
     length = F.greatest("n_tokens", F.lit(1))
     lengths = pieces.groupBy(length.alias("length")).count().collect()
     counts = np.zeros(1 + max([r["length"] for r in lengths], default=1), np.int64)
@@ -94,19 +100,20 @@ def pack(documents: DataFrame, context: int = 2048, buckets: int = 8, batch_toke
     padded = F.coalesce(*[F.when(length <= b, b) for b in bounds]).cast("long")
     chunks = int(1 + counts.sum() // CHUNK_PIECES)
     order = F.xxhash64("id", "text_key", "piece")
-    dealt = pieces.withColumns({"padded_tokens": padded, "order": order, "chunk": F.pmod(order, F.lit(chunks))})
+    dealt = pieces.drop("text").withColumns({"padded_tokens": padded, "order": order, "chunk": F.pmod(order, F.lit(chunks))})
     sizes = dealt.groupBy("padded_tokens", "chunk").agg(F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("padded_tokens").orderBy("chunk")) - F.col("size")
     place = F.row_number().over(Window.partitionBy("padded_tokens", "chunk").orderBy("order")) - 1 + F.col("before")
     per_batch = F.expr(f"greatest(1, {batch_tokens} div padded_tokens)")
-    return (
+    placed = (
         dealt.join(sizes.select("padded_tokens", "chunk", before.alias("before")), ["padded_tokens", "chunk"])
         .withColumn("place", place)
         .select(
             original_id().alias("doc_id"), "piece", "begin", "end", "n_tokens", "padded_tokens",
-            F.floor(F.col("place") / per_batch).alias("batch"), (F.col("place") % per_batch).cast("int").alias("slot"),
+            F.floor(F.col("place") / per_batch).alias("batch"), (F.col("place") % per_batch).cast("int").alias("slot"), "row",
         )
     )
+    return (placed.join(texts, "row") if with_text else placed).drop("row")
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
