@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.streaming.epochs import first_bytes
+
 
 def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file below ``root``: ``file_name`` (path relative to root), ``line_no``, ``line``.
@@ -26,3 +28,26 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     marker = urlsplit(root).path.rstrip("/") + "/"
     rel = F.expr(f"substr(path, instr(path, '{marker}') + {len(marker)})")
     return exploded.select(rel.alias("file_name"), (F.col("i") + 1).cast("int").alias("line_no"), "line")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of one text file with its number: ``line_no`` (from 1) and ``line``, exactly as stored.
+
+    Spark cuts a large file into byte ranges and gives each to a task.  Lines are
+    first counted per range; a line's number is its place in the range
+    plus the lines of all ranges before it.  Only ``\\n`` ends a line.
+    """
+    rows = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")
+    )
+    # One row per byte range of the file.
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("block").agg(F.min("id").alias("first"), F.count("*").alias("n")).select(
+        "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")
+    )
+    number = F.col("id") + F.col("shift")
+    # The reader takes a byte-order mark off the start of a file.
+    mark = "\ufeff" if first_bytes(spark, path, 3) == b"\xef\xbb\xbf" else ""
+    return rows.join(F.broadcast(blocks), "block").select(
+        number.alias("line_no"), F.when(number == 1, F.concat(F.lit(mark), "value")).otherwise(F.col("value")).alias("line")
+    )

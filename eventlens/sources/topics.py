@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from eventlens.streaming.epochs import EpochState, folder_names
+
 MESSAGE_SCHEMA = StructType(
     [
         StructField("key", StringType()),
@@ -87,3 +89,63 @@ class FileTopic:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.path).withColumn("offset", F.lit(None).cast("long"))
+
+
+@dataclass
+class PublishedTopic:
+    """A topic kept as one folder of messages per publication, numbered from 0.
+
+    Messages keep the number of their publication, so a reader can tell what
+    was there before it came.  An empty publication 0 makes the topic.
+    """
+
+    path: str
+
+    def create(self, spark: SparkSession) -> None:
+        self.publish(spark.createDataFrame([], "key string, value string"))
+
+    def next_number(self, spark: SparkSession) -> int:
+        """Number of the next publication: messages from it on are still to come."""
+        numbers = [int(name.removeprefix("publication-")) for name in folder_names(spark, self.path) if name.startswith("publication-")]
+        return 1 + max(numbers, default=-1)
+
+    def publish(self, df: DataFrame) -> None:
+        number = self.next_number(df.sparkSession)
+        messages = df.select(F.col("key").cast("string"), F.col("value").cast("string"), F.lit(number).cast("long").alias("publication"))
+        messages.write.parquet(f"{self.path}/publication-{number}")
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema("key string, value string, publication long").parquet(f"{self.path}/publication-*")
+
+
+@dataclass
+class ConsumerGroup:
+    """Reads a ``PublishedTopic`` from where the group stopped, or from its latest message at the first start.
+
+    ``work_dir`` holds the group's first position, its progress and the
+    messages it has got; each one arrives there exactly once.
+    """
+
+    topic: PublishedTopic
+    group_id: str
+    work_dir: str
+
+    def first_position(self, spark: SparkSession) -> int:
+        """Publications from this one on are the group's; fixed when it first starts."""
+        state = EpochState(spark, self.work_dir)
+        saved = state.frontier_before(1)
+        if saved is None:
+            saved = self.topic.next_number(spark)
+            state.save_frontier(0, saved)
+        return saved
+
+    def consume(self, spark: SparkSession) -> None:
+        """Deliver all messages available now, then stop."""
+        messages = self.topic.read_stream(spark).where(F.col("publication") >= self.first_position(spark))
+        query = (messages.select(F.lit(self.group_id).alias("group_id"), "key", "value").writeStream.format("parquet")
+                 .option("path", f"{self.work_dir}/delivered").option("checkpointLocation", f"{self.work_dir}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema("group_id string, key string, value string").parquet(f"{self.work_dir}/delivered")

@@ -24,6 +24,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """The first ``n`` bytes of a file, or all if it has fewer."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(b for b in (stream.read() for _ in range(n)) if b >= 0)
+    finally:
+        stream.close()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class EpochState:
     """Folders ``<root>/<name>/epoch=<id>`` written once per epoch, idempotently."""
 

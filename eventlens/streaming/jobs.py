@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -18,9 +19,11 @@ from pyspark.sql.types import (
 )
 
 from eventlens.functions import floor_div, millis_to_timestamp, seconds_to_timestamp
+from eventlens.operators.running import Running, keyed_running
 from eventlens.operators.topk import top_k
 from eventlens.plans.logins import login_failure_bursts_from
 from eventlens.plans.orders import order_timeouts_from
+from eventlens.plans.sensors import over_time_range_from
 from eventlens.sources.schemas import LOGIN_EVENTS, ORDER_EVENTS
 from eventlens.streaming.watermarked import WatermarkedJob
 
@@ -206,3 +209,70 @@ def event_tumbling_job(size: int = 5000, delay: int = 3000) -> WatermarkedJob:
         horizon=size + delay,
         folder_span=86_400_000,
     )
+
+
+def allowed_lateness_job(size: int = 5000, delay: int = 3000, lateness: int = 3000) -> WatermarkedJob:
+    """Window counts that fire on time, and once more for each late reading that is still accepted.
+
+    The on-time count is emitted when the watermark passes the window.  A late
+    reading's firing is settled by the readings before it, so it is emitted in
+    the micro-batch that brings the reading.  Readings that come later than
+    that are set apart.
+    """
+    start = floor_div("ts", size) * F.lit(size)
+    lag = F.coalesce(F.col("prior_max") - start - F.lit(size), F.lit(-1))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.where(lag < delay + lateness).select("seq", "sensor_id", "ts", (lag >= delay).alias("late"))
+
+    def too_late(rows: DataFrame) -> DataFrame:
+        return rows.where(lag >= delay + lateness).select("seq", "sensor_id", "ts", millis_to_timestamp(start).alias("window_start"))
+
+    def results(kept: DataFrame) -> DataFrame:
+        rows = kept.withColumn("ws", start)
+        on_time = rows.where(~F.col("late")).groupBy("sensor_id", "ws").agg(F.count(F.lit(1)).alias("cnt"))
+        late = keyed_running(rows.where("late"), ["sensor_id", "ws"], ["seq"], [Running("n_late", "count", F.lit(1))])
+        again = late.join(on_time, ["sensor_id", "ws"], "left").select(
+            "sensor_id", "ws", (F.col("n_late") + F.when(F.col("cnt").isNull(), 0).otherwise(1)).alias("firing"),
+            (F.col("n_late") + F.coalesce("cnt", F.lit(0))).alias("cnt"), F.col("seq").alias("late_seq"), "_epoch",
+        )
+        first = on_time.withColumns({"firing": F.lit(1).cast("long"), "late_seq": F.lit(None).cast("long"), "_epoch": F.lit(None).cast("long")})
+        return first.unionByName(again).select(
+            "sensor_id", millis_to_timestamp("ws").alias("window_start"), millis_to_timestamp(F.col("ws") + F.lit(size)).alias("window_end"),
+            "firing", "cnt", "late_seq", (F.col("ws") + F.lit(size + delay)).alias("_final"), "_epoch",
+        )
+
+    return WatermarkedJob(
+        order_col="seq", time_col="ts", keep=keep, rejects=too_late, on_arrival=True,
+        kept_schema=_fields(("seq", LongType()), ("sensor_id", StringType()), ("ts", LongType()), ("late", BooleanType())),
+        results=results,
+        result_schema=_fields(
+            ("sensor_id", StringType()), ("window_start", TimestampType()), ("window_end", TimestampType()),
+            ("firing", LongType()), ("cnt", LongType()), ("late_seq", LongType()),
+        ),
+        horizon=size + delay + lateness,
+        folder_span=86_400_000,
+    )
+
+
+def over_time_range_job(span: int = 3000, delay: int = 3000) -> WatermarkedJob:
+    """Each reading's sum of levels over the ``span`` ms before it, emitted once no earlier reading can come.
+
+    Readings more than ``delay`` ms behind the highest event time are late: they count in no sum.
+    """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        on_time = F.col("prior_max").isNull() | (F.col("prior_max") - F.col("ts") <= delay)
+        return rows.where(on_time).select("seq", "sensor_id", "ts", "vc")
+
+    def results(kept: DataFrame) -> DataFrame:
+        return over_time_range_from(kept, span).withColumn("_final", F.col("ts") + F.lit(delay + 1))
+
+    return WatermarkedJob(
+        order_col="seq", time_col="ts", keep=keep,
+        kept_schema=_fields(("seq", LongType()), ("sensor_id", StringType()), ("ts", LongType()), ("vc", IntegerType())),
+        results=results,
+        result_schema=_fields(("seq", LongType()), ("sensor_id", StringType()), ("ts", LongType()), ("vc_sum", LongType())),
+        horizon=span + delay + 1,
+        folder_span=86_400_000,
+    )

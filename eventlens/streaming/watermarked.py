@@ -41,7 +41,11 @@ class WatermarkedJob:
     * ``folder_span``: kept rows are stored in folders of this much event
       time (in the time column's unit), so reads skip old folders;
     * ``output_tag``: a result column whose values name separate output
-      destinations (for example a main and a side output).
+      destinations (for example a main and a side output);
+    * ``rejects(rows)``: rows (with ``prior_max``) set apart as they arrive;
+    * ``on_arrival``: kept rows carry the epoch they came in as ``_epoch``, and
+      result rows have one too: null to be emitted when final, or the epoch
+      of the row that caused them, to be emitted in that epoch.
     """
 
     order_col: str
@@ -54,6 +58,8 @@ class WatermarkedJob:
     advances: Column | None = None
     folder_span: int = 86_400
     output_tag: str | None = None
+    rejects: Callable[[DataFrame], DataFrame] | None = None
+    on_arrival: bool = False
 
     @property
     def folder_width(self) -> int:
@@ -72,7 +78,8 @@ def _out_schema(job: WatermarkedJob) -> StructType:
 
 
 def _emit(state: EpochState, job: WatermarkedJob, old: int | None, new: int | None, epoch) -> None:
-    kept = state.read("kept", StructType([*job.kept_schema.fields, StructField("_tb", LongType())]))
+    arrived = [StructField("_epoch", LongType())] if job.on_arrival else []
+    kept = state.read("kept", StructType([*job.kept_schema.fields, *arrived, StructField("_tb", LongType())]))
     if old is not None:
         lo = old - job.horizon
         # The time-bucket folder filter skips old kept rows without opening them.
@@ -80,7 +87,10 @@ def _emit(state: EpochState, job: WatermarkedJob, old: int | None, new: int | No
     res = job.results(kept.drop("_tb"))
     ready = F.lit(True) if new is None else (F.col("_final") <= F.lit(new))
     fresh = F.lit(True) if old is None else (F.col("_final") > F.lit(old))
-    state.write(res.where(ready & fresh), "out", epoch, partition_by=job.output_tag)
+    due = ready & fresh
+    if job.on_arrival:
+        due = F.when(F.col("_epoch").isNull(), due).otherwise(F.col("_epoch").cast("string") == str(epoch))
+    state.write(res.where(due).drop("_epoch"), "out", epoch, partition_by=job.output_tag)
 
 
 def process_epoch(batch: DataFrame, epoch: int, work_dir: str, job: WatermarkedJob) -> None:
@@ -94,6 +104,10 @@ def process_epoch(batch: DataFrame, epoch: int, work_dir: str, job: WatermarkedJ
     try:
         annotated = _with_prior_max(moving, job, carried)
         kept = job.keep(annotated).withColumn("_tb", floor_div(job.time_col, job.folder_width))
+        if job.on_arrival:
+            kept = kept.withColumn("_epoch", F.lit(epoch).cast("long"))
+        if job.rejects:
+            state.write(job.rejects(annotated), "rejects", epoch)
         state.write(kept, "kept", epoch, partition_by="_tb")
         top = moving.agg(F.max(job.time_col)).first()[0]
     finally:

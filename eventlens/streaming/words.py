@@ -1,9 +1,8 @@
 """Restartable word count over text files arriving in a folder.
 
 Counts are kept in Spark's checkpointed state; after every micro-batch the
-full count table is written as a new version folder and a small pointer
-names the latest complete version, so readers always see a consistent
-table.  Stopping and restarting resumes from the checkpoint: no line is
+full count table is written as a new version folder.  Readers take the
+latest version that is complete, so they always see a consistent table.  Stopping and restarting resumes from the checkpoint: no line is
 lost or counted twice.
 """
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import split_keep_inner
-from eventlens.streaming.epochs import path_exists
+from eventlens.streaming.epochs import folder_names, path_exists
 
 
 def word_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -26,8 +25,6 @@ def word_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
 def _publish(table_dir: str):
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/version={epoch}")
-        pointer = batch.sparkSession.createDataFrame([(epoch,)], "version long").coalesce(1)
-        pointer.write.mode("overwrite").json(f"{table_dir}/_latest")
 
     return write
 
@@ -43,7 +40,10 @@ def run_word_count(spark: SparkSession, source_dir: str, table_dir: str, checkpo
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest complete version of the count table."""
-    if not path_exists(spark, f"{table_dir}/_latest"):
+    versions = [int(name.removeprefix("version=")) for name in folder_names(spark, table_dir) if name.startswith("version=")]
+    # Spark puts this mark into a folder after all of its files.
+    complete = (v for v in sorted(versions, reverse=True) if path_exists(spark, f"{table_dir}/version={v}/_SUCCESS"))
+    version = next(complete, None)
+    if version is None:
         return spark.createDataFrame([], "word string, cnt long")
-    version = spark.read.json(f"{table_dir}/_latest").first()["version"]
     return spark.read.parquet(f"{table_dir}/version={version}").select("word", F.col("cnt").cast("long"))
