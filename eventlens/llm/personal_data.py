@@ -1,13 +1,15 @@
 """Find personal data in texts: fixed patterns, and identifiers that their context gives away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers have forms of
-their own.  What surrounds them is used to find others: a label such as ``id:``
-or ``contact =`` in front of known entities becomes a pattern, and what else
-stands behind that label may be an identifier too.  Labels and the values
-behind them form a graph.  A label's confidence is the share of personal data
-among its values, a value's is the chance that one of its labels is right, and
-both are worked out in turn, starting from the known entities.  Values above
-the threshold are reported with kind ``identifier``.
+their own.  What surrounds them is used to find others.  A label such as ``id:``
+or ``contact =`` in front of known entities becomes a pattern, and so do the two
+or three words before or after them, as in ``member number ...``.  What else stands in that
+place may be an identifier too.  Patterns and the values in them form a graph.
+A pattern's confidence is the share of personal data among its values, a
+value's is the chance that one of its patterns is right, and both are worked
+out in turn, starting from the known entities.  Values above the threshold are
+reported with kind ``identifier``; they have six digits or more, as shorter
+numbers are mostly years, prices and counts.
 
 Everything is a DataFrame expression or a join; texts stay where they are and
 only the matches are shuffled.
@@ -35,23 +37,31 @@ KEY = ["id", "text_key"]
 
 
 def matches(documents: DataFrame) -> DataFrame:
-    """Every match of every pattern: ``kind, begin, end, value`` and the ``label`` in front of it."""
+    """Every match of every pattern: ``kind, begin, end, value`` and the ``contexts`` it stands in."""
     found = [
         F.struct(F.lit(kind).alias("kind"), F.lit(pattern).alias("pattern"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values"))
         for kind, pattern in PATTERNS.items()
     ]
     hit = documents.select(*KEY, "text", F.explode(F.filter(F.array(*found), lambda x: F.size(x["values"]) > 0)).alias("hit"))
     # A match begins where the texts between the matches and the earlier matches end.
-    between = F.transform(F.split("text", F.col("hit.pattern"), -1), lambda x: F.struct(F.length(x).alias("length"), F.right(x, F.lit(80)).alias("tail")))
-    each = hit.select(*KEY, F.col("hit.kind").alias("kind"), F.posexplode(F.arrays_zip(F.col("hit.values").alias("value"), between.alias("gap"))).alias("n", "match"))
+    between = F.transform(F.split("text", F.col("hit.pattern"), -1), lambda x: F.struct(F.length(x).alias("length"), F.right(x, F.lit(80)).alias("tail"), F.left(x, F.lit(80)).alias("start")))
+    each = hit.select(*KEY, F.col("hit.kind").alias("kind"), F.posexplode(F.arrays_zip(F.col("hit.values").alias("value"), between.alias("gap"), F.slice(between, 2, F.size("hit.values")).alias("next"))).alias("n", "match"))
     each = each.filter(F.col("match.value").isNotNull()).select(
         *KEY, "kind", "n", F.col("match.value").alias("value"), F.col("match.gap.length").alias("gap"),
-        F.lower(F.regexp_extract("match.gap.tail", LABEL, 1)).alias("label"),
+        _contexts(F.lower("match.gap.tail"), F.lower("match.next.start")).alias("contexts"),
     )
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*KEY, "kind").orderBy("n"))
     return each.dropDuplicates([*KEY, "kind", "n"]).withColumn("end", end).withColumn("begin", F.col("end") - F.length("value")).filter(_valid())
 
 
+def _contexts(before: Column, after: Column) -> Column:
+    """The label in front of a value, and the two and three words on either side of it, as patterns."""
+    label = F.nullif(F.regexp_extract(before, LABEL, 1), F.lit(""))
+    words = [F.regexp_extract(before, rf"(?:^|\s)((?:\S+\s+){{{n - 1}}}\S+)\s+$", 1) for n in (2, 3)] + [F.regexp_extract(after, rf"^\s+(\S+(?:\s+\S+){{{n - 1}}})(?:\s|$)", 1) for n in (2, 3)]
+    placed = [F.when(text != "", F.concat(text, F.lit(" ...")) if i < 2 else F.concat(F.lit("... "), text)) for i, text in enumerate(words)]
+    return F.array_compact(F.array(label, *placed))
+
+
 def _valid() -> Column:
     digits = F.regexp_replace("value", "[^0-9]", "")
     # From the right, every second digit counts double; positions beyond the digits count nothing.
@@ -80,18 +90,18 @@ def beside_known(found: DataFrame) -> DataFrame:
 
 
 def trusted_values(found: DataFrame, rounds: int = 3, least_known: int = 5, confidence: float = 0.8) -> DataFrame:
-    """Values of unknown kind that their labels mark as personal data.
+    """Values of unknown kind that their contexts mark as personal data.
 
-    A label counts only with ``least_known`` different known entities behind it.
+    A context counts only with ``least_known`` different known entities in it.
     """
     graph = written(
-        found.filter("label != ''").groupBy("label", "value").agg(F.max((F.col("kind") != "identifier").cast("double")).alias("known")), "label-graph"
+        found.select("kind", "value", F.explode("contexts").alias("context")).groupBy("context", "value").agg(F.max((F.col("kind") != "identifier").cast("double")).alias("known")), "context-graph"
     )
-    # One more than there are, so that a label with few values is never certain.
+    # One more than there are, so that a context with few values is never certain.
     believed = graph.withColumn("belief", F.col("known"))
     for _ in range(rounds):
-        labels = believed.groupBy("label").agg((F.sum("belief") / (F.count("*") + 1)).alias("share"), F.sum("known").alias("n_known")).filter(F.col("n_known") >= least_known)
-        values = graph.join(labels, "label").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("share"))))).alias("belief"))
+        contexts = believed.groupBy("context").agg((F.sum("belief") / (F.count("*") + 1)).alias("share"), F.sum("known").alias("n_known")).filter(F.col("n_known") >= least_known)
+        values = graph.join(contexts, "context").groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("share"))))).alias("belief"))
         believed = graph.join(values, "value", "left").withColumn("belief", F.greatest("known", F.coalesce("belief", F.lit(0.0))))
     return believed.filter((F.col("known") == 0) & (F.col("belief") >= confidence)).select("value").distinct()
 

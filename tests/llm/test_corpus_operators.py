@@ -255,3 +255,13 @@ def test_probed_shingles_show_every_set_that_links():
                 part = near_copies.probed(both, percent)
                 common = near_copies.probed(np.intersect1d(a, b), percent).sum()
                 assert (common > near_copies.spare_shingles(both, first, percent, part)).all()
+
+
+def test_words_around_known_data_reveal_identifiers(spark, documents):
+    # Invented addresses and numbers.
+    known = [(i, f"Hello! Please note member number user{i}@mail.example today. We counted {i}234567 birds by the river.") for i in range(60)]
+    table = documents([*known, (100, "Please note member number 77-1234-99"), (101, "We counted 7654321 birds."), (102, "member 77-1234-98 number"), (103, None)])
+    spans = {r.doc_id: [(s.kind, s.begin, s.end) for s in r.spans] for r in personal_data.personal_data(table).collect()}
+    assert spans[100] == [("identifier", 26, 36)]
+    assert spans[101] == spans[102] == spans[103] == []
+    assert all([kind for kind, _, _ in spans[i]] == ["email"] for i in range(60))
