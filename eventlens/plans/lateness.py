@@ -95,8 +95,11 @@ def allowed_lateness_from(readings: DataFrame, size: int = 5000, delay_ms: int =
     A window fires once when its watermark passes (if it holds an on-time
     row) and once more for every accepted late row.
     """
-    tagged = classify_lateness(readings, size, delay_ms, lateness_ms).where(F.col("lateness") != "too_late")
-    per = tagged.groupBy("sensor_id", "window_start").agg(
+    return _window_counts(classify_lateness(readings, size, delay_ms, lateness_ms), size)
+
+
+def _window_counts(classified: DataFrame, size: int) -> DataFrame:
+    per = classified.where(F.col("lateness") != "too_late").groupBy("sensor_id", "window_start").agg(
         F.count(F.lit(1)).alias("cnt"),
         (
             F.max(F.when(F.col("lateness") == "on_time", 1).otherwise(0))
@@ -116,8 +119,11 @@ def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_side_output_from(readings: DataFrame, size: int = 5000, delay_ms: int = 3000, lateness_ms: int = 3000) -> DataFrame:
     """The readings too late even for the allowed lateness, kept apart instead of lost."""
-    tagged = classify_lateness(readings, size, delay_ms, lateness_ms).where(F.col("lateness") == "too_late")
-    return tagged.select("seq", "sensor_id", "ts", millis_to_timestamp("window_start").alias("window_start"))
+    return _too_late(classify_lateness(readings, size, delay_ms, lateness_ms))
+
+
+def _too_late(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("lateness") == "too_late").select("seq", "sensor_id", "ts", millis_to_timestamp("window_start").alias("window_start"))
 
 
 def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,15 +131,13 @@ def late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_lateness(_readings(spark, data_dir), scratch_dir(spark, "late_side_output"))["too_late"]
 
 
-def lateness_outputs(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Main output (window counts) and side output (too-late readings)."""
-    return allowed_lateness_from(readings), late_side_output_from(readings)
-
+def write_lateness(readings: DataFrame, root: str, size: int = 5000) -> dict[str, DataFrame]:
+    """Window counts to ``<root>/counts``, too-late readings (side output) to ``<root>/too_late``.
 
-def write_lateness(readings: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Window counts to ``<root>/counts``, too-late readings (side output) to ``<root>/too_late``."""
-    counts, late = lateness_outputs(readings)
-    return write_outputs({"counts": counts, "too_late": late}, root)
+    What each reading's lateness is gets worked out once, in ``<root>/classified``.
+    """
+    classified = write_outputs({"classified": classify_lateness(readings, size)}, root)["classified"]
+    return write_outputs({"counts": _window_counts(classified, size), "too_late": _too_late(classified)}, root)
 
 
 _CLASSIFIED = """

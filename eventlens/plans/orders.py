@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.running import Running, keyed_running
 from eventlens.session import scratch_dir
-from eventlens.sinks.outputs import write_outputs
+from eventlens.sinks.outputs import write_split
 from eventlens.sources import read_table
 
 PAY_WINDOW_S = 900
@@ -47,9 +47,9 @@ def order_timeouts_outputs(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_order_timeouts(events: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Write paid orders to ``<root>/paid`` and the timed-out creates (side output) to ``<root>/timeout``."""
-    paid, timeouts = order_timeouts_outputs(events)
-    return write_outputs({"paid": paid, "timeout": timeouts}, root)
+    """Write paid orders to ``<root>/output=paid`` and the timed-out creates (side output) to ``<root>/output=timeout``."""
+    found = order_timeouts_from(events)
+    return write_split(found.withColumn("output", F.col("status")), "output", dict.fromkeys(("paid", "timeout"), found.columns), root)
 
 
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +79,15 @@ def payments_of(events: DataFrame) -> DataFrame:
     ).select("seq", "order_id", "tx_id", "event_time")
 
 
-def reconcile_payments_outputs(events: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Matched pairs, unmatched payments and unmatched receipts.
+RECONCILIATION = {
+    "matched": ["order_id", "tx_id", "pay_seq", "pay_time", "receipt_seq", "receipt_time", "pay_channel"],
+    "unmatched_payments": ["order_id", "tx_id", "pay_seq", "pay_time"],
+    "unmatched_receipts": ["tx_id", "receipt_seq", "receipt_time", "pay_channel"],
+}
+
+
+def reconciled(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Matched pairs and rows without a partner, told apart by ``output``.
 
     Each row is used once: the k-th payment of a transaction id (in seq
     order) pairs with its k-th receipt.  Both tables are shuffled together
@@ -97,26 +104,28 @@ def reconcile_payments_outputs(events: DataFrame, receipts: DataFrame) -> tuple[
     pairs = sides.repartition("tx_id").withColumn("k", rank).groupBy("tx_id", "k").agg(
         F.max("pay").alias("pay"), F.max("receipt").alias("receipt")
     )
-    both = pairs.select("tx_id", "pay.*", "receipt.*")
-    matched = both.where(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull()).select(
-        "order_id", "tx_id", "pay_seq", "pay_time", "receipt_seq", "receipt_time", "pay_channel"
-    )
-    lone_pays = both.where(F.col("receipt_seq").isNull()).select("order_id", "tx_id", "pay_seq", "pay_time")
-    lone_receipts = both.where(F.col("pay_seq").isNull()).select("tx_id", "receipt_seq", "receipt_time", "pay_channel").unionByName(
-        receipts.where(~named).select("tx_id", receipt.alias("receipt")).select("tx_id", "receipt.*")
-    )
-    return matched, lone_pays, lone_receipts
+    unnamed = receipts.where(~named).select("tx_id", receipt.alias("receipt"))
+    both = pairs.drop("k").unionByName(unnamed, allowMissingColumns=True)
+    output = F.when(F.col("receipt").isNull(), "unmatched_payments").when(F.col("pay").isNull(), "unmatched_receipts").otherwise("matched")
+    return both.select("tx_id", "pay.*", "receipt.*", output.alias("output"))
+
+
+def reconcile_payments_outputs(events: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Matched pairs, unmatched payments and unmatched receipts."""
+    both = reconciled(events, receipts)
+    matched, payments, others = (both.where(F.col("output") == name).select(*columns) for name, columns in RECONCILIATION.items())
+    return matched, payments, others
 
 
-def write_reconciliation(outputs: tuple[DataFrame, DataFrame, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write matched pairs and both kinds of unmatched rows as three tables under ``root``."""
-    return write_outputs(dict(zip(("matched", "unmatched_payments", "unmatched_receipts"), outputs)), root)
+def write_reconciliation(events: DataFrame, receipts: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write matched pairs and both kinds of unmatched rows under ``root``, in one pass."""
+    return write_split(reconciled(events, receipts), "output", RECONCILIATION, root)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments matched with provider receipts by transaction id, each row used once."""
-    outputs = reconcile_payments_outputs(read_table(spark, data_dir, "order_events"), read_table(spark, data_dir, "receipts"))
-    return write_reconciliation(outputs, scratch_dir(spark, "reconcile_payments"))["matched"]
+    tables = (read_table(spark, data_dir, name) for name in ("order_events", "receipts"))
+    return write_reconciliation(*tables, scratch_dir(spark, "reconcile_payments"))["matched"]
 
 
 RECONCILE_PAYMENTS_SQL = """

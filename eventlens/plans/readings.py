@@ -14,7 +14,7 @@ from eventlens.functions import strict_int, strict_long
 from eventlens.operators.asof import asof_join
 from eventlens.operators.prefix import global_running
 from eventlens.session import scratch_dir
-from eventlens.sinks.outputs import write_outputs, write_tagged
+from eventlens.sinks.outputs import write_split, write_tagged
 from eventlens.sources import read_table
 
 WATCHED_SENSOR = "ws-900-00001"
@@ -155,9 +155,9 @@ def sensor_line_ingest_outputs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_sensor_line_ingest(lines: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Write typed readings to ``<root>/readings`` and rejected lines to ``<root>/rejects``."""
-    good, bad = sensor_line_ingest_outputs(lines)
-    return write_outputs({"readings": good, "rejects": bad}, root)
+    """Write typed readings to ``<root>/output=readings`` and rejected lines to ``<root>/output=rejects``, parsed once."""
+    tagged = parse_sensor_lines(lines).withColumn("output", F.when(F.col("valid"), "readings").otherwise("rejects"))
+    return write_split(tagged, "output", {"readings": ["seq", "sensor_id", "ts", "vc"], "rejects": ["seq", "line"]}, root)
 
 
 def sensor_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

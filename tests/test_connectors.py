@@ -110,5 +110,5 @@ def test_side_output_writers(spark):
     ev = spark.createDataFrame([(1, 7, "create", "", 0), (2, 7, "pay", "t", 10), (3, 8, "create", "", 0)], ORDER_EVENTS)
     root = tempfile.mkdtemp(prefix="out-")
     orders.write_order_timeouts(ev, root)
-    assert [r.create_seq for r in spark.read.parquet(f"{root}/paid").collect()] == [1]
-    assert [r.create_seq for r in spark.read.parquet(f"{root}/timeout").collect()] == [3]
+    assert [r.create_seq for r in spark.read.parquet(f"{root}/output=paid").collect()] == [1]
+    assert [r.create_seq for r in spark.read.parquet(f"{root}/output=timeout").collect()] == [3]
