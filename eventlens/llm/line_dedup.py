@@ -33,14 +33,18 @@ COPIES = 8
 
 
 class Lines(NamedTuple):
-    """Lines of several texts: byte spans, first line of each row, key hashes and key lengths in characters."""
+    """Lines of several texts: first line of each row, key hashes and key lengths in characters, and where the keys lie."""
 
-    start: np.ndarray
-    end: np.ndarray
     first: np.ndarray
     key: np.ndarray
-    fingerprint: np.ndarray
     length: np.ndarray
+    data: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    def fingerprints(self, chosen: np.ndarray) -> np.ndarray:
+        """A second hash of the chosen lines' keys."""
+        return hash_spans(self.data, self.left[chosen], self.right[chosen], seed=1)
 
 
 def find_lines(texts: pa.Array) -> Lines:
@@ -57,7 +61,7 @@ def find_lines(texts: pa.Array) -> Lines:
     left, right = start.copy(), start.copy()
     left[full], right[full] = ink[a[full]], ink[b[full] - 1] + 1
     characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-    return Lines(start, end, first, hash_spans(data, left, right), hash_spans(data, left, right, seed=1), characters[right] - characters[left])
+    return Lines(first, hash_spans(data, left, right), characters[right] - characters[left], data, left, right)
 
 
 def perfect_hash(keys: np.ndarray) -> list[np.ndarray]:
@@ -103,7 +107,7 @@ def repeated_lines(documents: DataFrame, least_characters: int) -> DataFrame:
                 long_ = lines.length >= least_characters
                 ids = part.column("id").to_numpy()[row[long_]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (lines.key[long_].view(np.int64), lines.fingerprint[long_].view(np.int64), ids)], ["key", "fingerprint", "id"]
+                    [pa.array(x) for x in (lines.key[long_].view(np.int64), lines.fingerprints(long_).view(np.int64), ids)], ["key", "fingerprint", "id"]
                 )
 
     held = documents.select("id", "text").mapInArrow(keys, "key bigint, fingerprint bigint, id bigint")
@@ -155,7 +159,7 @@ def lines_to_drop(documents: DataFrame, repeated: DataFrame, least_characters: i
                 lines = find_lines(part.column("text"))
                 asked = np.flatnonzero((lines.length >= least_characters) & may_hold(table.value, lines.key))
                 row = np.searchsorted(lines.first, asked, side="right") - 1
-                columns = (part.column("id").to_numpy()[row], lines.key[asked].view(np.int64), lines.fingerprint[asked].view(np.int64))
+                columns = (part.column("id").to_numpy()[row], lines.key[asked].view(np.int64), lines.fingerprints(asked).view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "key", "fingerprint"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,12 +109,16 @@ def ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
-    """64-bit hash of each byte span: the sum of one random value per byte and place in the span."""
+    """64-bit hash of each byte span: the sum over its bytes of a random factor for the byte times one for its place."""
     length = end - start
     first = np.cumsum(length) - length
-    place = np.arange(int(length.sum())) - np.repeat(first, length)
+    place = np.arange(int(length.sum()))
+    byte = data[place + np.repeat(start - first, length)]
+    place -= np.repeat(first, length)
+    letters = mixed(np.arange(256) + 1000 * seed + 17)
+    places = mixed(np.arange(int(length.max(initial=0))) + ((seed + 1) << 40))
     total = np.zeros(len(place) + 1, np.uint64)
-    np.cumsum(mixed((place << 8) + data[np.repeat(start, length) + place] + (seed << 48)), out=total[1:])
+    np.cumsum(letters[byte] * places[place], out=total[1:])
     return mixed(total[first + length] - total[first] + length.astype(np.uint64))
 
 
