@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.running import Running, bucket_width, keyed_running
 from eventlens.operators.sequences import lookup, number_rows, pairs_within, runs_from_pairs
 from eventlens.sources import read_table
 
@@ -471,3 +472,52 @@ SELECT x.user_id, x.seq AS start_seq, y.seq AS end_seq, CAST(y.rn - x.rn + 1 AS
        x.event_time AS start_time, y.event_time AS end_time
 FROM a x JOIN a y ON x.user_id = y.user_id AND y.rn > x.rn AND x.others = y.others AND y.event_time - x.event_time < 2
 """
+
+
+# --- addresses that try many accounts ---------------------------------------
+
+def account_takeovers_from(logins: DataFrame, window: int = 86_400, least_accounts: int = 3, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Successful logins from an address that failed to enter ``least_accounts`` other accounts within ``window`` seconds.
+
+    A failure makes its account count as tried from then on until the window
+    has passed; where an earlier failure still covers that time, only the
+    end moves.  The accounts tried at any moment are the running sum of
+    these changes per address, so no login is ever compared with the
+    failures before it, and a shared address is spread over time buckets.
+    Rows without an address take no part.
+    """
+    known = logins.where(F.col("ip") != "")
+    failures = known.where(is_fail()).select("ip", "user_id", "event_time").distinct().withColumn("entered", F.lit(0))
+    entries = known.where(is_success()).select("ip", "user_id", "event_time", F.lit(1).alias("entered"), "seq")
+    bounds = bucket_width(known, "event_time", rows_per_bucket)
+    last_failure = Running("failed", "max", F.when(F.col("entered") == 0, F.col("event_time")), inclusive=False)
+    line = keyed_running(
+        failures.unionByName(entries, allowMissingColumns=True), ["ip", "user_id"], ["event_time", "entered", "seq"], [last_failure], bounds=bounds
+    )
+    tried = F.coalesce(F.col("failed") >= F.col("event_time") - window, F.lit(False))
+
+    def change(at: Column, accounts: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(accounts).cast("long").alias("change"))
+
+    begin = F.when(tried, F.col("failed") + window + 1).otherwise(F.col("event_time"))
+    changes = F.when(F.col("entered") == 0, F.array(change(begin, 1), change(F.col("event_time") + window + 1, -1))).otherwise(
+        F.array(change(F.col("event_time"), 0))
+    )
+    moments = line.select("ip", "user_id", "entered", "seq", tried.cast("long").alias("own"), F.inline(changes))
+    swept = keyed_running(moments, ["ip"], ["at", "entered", "seq"], [Running("accounts", "sum", F.col("change"))], bounds=bounds)
+    found = swept.where(F.col("entered") == 1).withColumn("accounts_tried", F.col("accounts") - F.col("own"))
+    return found.where(F.col("accounts_tried") >= least_accounts).select("seq", "user_id", "ip", F.col("at").alias("event_time"), "accounts_tried")
+
+
+def account_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins from an address that has just failed to enter three or more other accounts."""
+    return account_takeovers_from(_logins(spark, data_dir))
+
+
+ACCOUNT_TAKEOVERS_SQL = """
+SELECT s.seq, s.user_id, s.ip, s.event_time, count(DISTINCT f.user_id) AS accounts_tried
+FROM login_events s JOIN login_events f
+  ON f.ip = s.ip AND f.user_id <> s.user_id AND f.event_time BETWEEN s.event_time - 86400 AND s.event_time
+WHERE s.event_type = 'success' AND f.event_type = 'fail' AND s.ip <> ''
+GROUP BY ALL HAVING count(DISTINCT f.user_id) >= 3
+"""

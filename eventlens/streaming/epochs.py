@@ -40,6 +40,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the ``version=N`` folders that are written to the end, in order."""
+    versions = sorted(int(name.removeprefix("version=")) for name in folder_names(spark, table_dir) if name.startswith("version="))
+    # Spark puts this mark into a folder after all of its files.
+    return [v for v in versions if path_exists(spark, f"{table_dir}/version={v}/_SUCCESS")]
+
+
 class EpochState:
     """Folders ``<root>/<name>/epoch=<id>`` written once per epoch, idempotently."""
 

@@ -2,8 +2,9 @@
 
 Counts are kept in Spark's checkpointed state; after every micro-batch the
 full count table is written as a new version folder.  Readers take the
-latest version that is complete, so they always see a consistent table.  Stopping and restarting resumes from the checkpoint: no line is
-lost or counted twice.
+latest version that is complete, so they always see a consistent table.
+Stopping and restarting resumes from the checkpoint: no line is lost or
+counted twice.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import split_keep_inner
-from eventlens.streaming.epochs import folder_names, path_exists
+from eventlens.streaming.epochs import complete_versions
 
 
 def word_counts_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -40,10 +41,7 @@ def run_word_count(spark: SparkSession, source_dir: str, table_dir: str, checkpo
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest complete version of the count table."""
-    versions = [int(name.removeprefix("version=")) for name in folder_names(spark, table_dir) if name.startswith("version=")]
-    # Spark puts this mark into a folder after all of its files.
-    complete = (v for v in sorted(versions, reverse=True) if path_exists(spark, f"{table_dir}/version={v}/_SUCCESS"))
-    version = next(complete, None)
+    version = max(complete_versions(spark, table_dir), default=None)
     if version is None:
         return spark.createDataFrame([], "word string, cnt long")
     return spark.read.parquet(f"{table_dir}/version={version}").select("word", F.col("cnt").cast("long"))
