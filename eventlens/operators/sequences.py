@@ -1,9 +1,9 @@
 """Building blocks for sequence patterns over keyed, ordered events.
 
 Patterns are stated over each key's rows in (time, seq) order.  Instead of
-windows partitioned by key (one task per key), rows are numbered with
-keyed running counts, and "the next row", "the next A row" or "the first
-later B row" become equi-joins on (key, number).  Pairs of rows at most a
+windows partitioned by key (one task per key), rows are put in order per
+(key, time bucket), where ``with_previous`` gives each row the ones before
+it.  "The first later B row" is an equi-join on keyed running counts.  Pairs of rows at most a
 time gap apart come from a self-join on (key, time bucket), so a key with
 many events is spread over its buckets.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import floor_div
-from eventlens.operators.running import Running, keyed_running
+from eventlens.operators.running import Running, bucket_width, keyed_running
 
 
 def number_rows(df: DataFrame, keys: list[str], order_cols: list[str], counters: dict[str, Column]) -> DataFrame:
@@ -38,6 +38,31 @@ def lookup(df: DataFrame, keys: list[str], number_col: str, target: DataFrame, t
     return df.join(renamed, cond, "left").drop(*[f"{prefix}key_{k}" for k in keys])
 
 
+def with_previous(df: DataFrame, keys: list[str], order_cols: list[str], row: Column, n: int = 1, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``previous``: ``row`` as it was on up to ``n`` rows before each row of a key, the nearest first.
+
+    Every (key, time bucket) is one window.  It also receives copies of the
+    ``n`` rows before its first one, which come from a small table of each
+    bucket's last rows, so a key with very many rows is never ordered in
+    one task.  ``order_cols`` must order the rows of a key totally; the
+    first one must be an integer.
+    """
+    lo, width = bucket_width(df, order_cols[0], rows_per_bucket)
+    bucket = (floor_div(order_cols[0], width) - F.lit(lo // width)).alias("_wp_bucket")
+    rows = df.select("*", bucket, row.alias("_wp_row"), F.lit(True).alias("_wp_own"))
+    newest_first = Window.partitionBy(*keys, "_wp_bucket").orderBy(*[F.desc(c) for c in order_cols])
+    ends = rows.select(*keys, "_wp_bucket", *order_cols, "_wp_row", F.row_number().over(newest_first).alias("_wp_nth")).where(F.col("_wp_nth") <= n)
+    last_rows = ends.groupBy(*keys, "_wp_bucket").agg(F.array_sort(F.collect_list(F.struct(*order_cols, "_wp_row"))).alias("_wp_last"))
+    # None of the buckets in this table is empty, so n of them hold n rows.
+    earlier = Window.partitionBy(*keys).orderBy("_wp_bucket").rowsBetween(-n, -1)
+    before = F.slice(F.reverse(F.flatten(F.collect_list("_wp_last").over(earlier))), 1, n)
+    copies = last_rows.select(*keys, "_wp_bucket", before.alias("_wp_before")).select(*keys, "_wp_bucket", F.inline("_wp_before"), F.lit(False).alias("_wp_own"))
+    inside = Window.partitionBy(*keys, "_wp_bucket").orderBy(*order_cols)
+    previous = F.array_compact(F.array(*[F.lag("_wp_row", i).over(inside) for i in range(1, n + 1)]))
+    out = rows.unionByName(copies, allowMissingColumns=True).withColumn("previous", previous)
+    return out.where("_wp_own").select(*df.columns, "previous")
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import Running, bucket_width, keyed_running
-from eventlens.operators.sequences import lookup, number_rows, pairs_within, runs_from_pairs
+from eventlens.operators.sequences import lookup, number_rows, pairs_within, runs_from_pairs, with_previous
 from eventlens.sources import read_table
 
 KEY = ["user_id"]
@@ -85,9 +85,20 @@ WHERE (event_type = 'fail' AND coalesce(ip = '203.0.113.66', false)) OR ip IS NU
 
 # --- loops over failures ---------------------------------------------------
 
-def _failures_numbered(logins: DataFrame) -> DataFrame:
-    f = logins.where(is_fail()).select("seq", "user_id", "event_time")
-    return number_rows(f, KEY, ORDER, {"ra": F.lit(True)})
+def _failures_with_previous(logins: DataFrame, n: int) -> DataFrame:
+    failures = logins.where(is_fail()).select("seq", "user_id", "event_time", "ip")
+    return with_previous(failures, KEY, ORDER, F.struct("seq", "event_time"), n)
+
+
+def _runs_up_to(rows: DataFrame, earlier: str, last: Column, low: int, high: int) -> DataFrame:
+    """One row for each run of ``low`` to ``high`` rows that ends with ``last``.
+
+    ``earlier`` holds the rows before the last one, nearest first.  Adds the
+    run's length ``k`` and its rows in order, ``run``.
+    """
+    longest = F.least(F.lit(high), F.size(earlier) + 1)
+    runs = rows.where(longest >= low).withColumn("k", F.explode(F.sequence(F.lit(low), longest)))
+    return runs.withColumn("run", F.concat(F.reverse(F.slice(earlier, F.lit(1), F.col("k") - 1)), F.array(last)))
 
 
 def pattern_times_from(logins: DataFrame, n: int = 2) -> DataFrame:
@@ -97,20 +108,9 @@ def pattern_times_from(logins: DataFrame, n: int = 2) -> DataFrame:
 
 def pattern_times_range_from(logins: DataFrame, low: int = 1, high: int = 3) -> DataFrame:
     """``times(low, high)``: every run of low..high successive failures, each length reported."""
-    f = _failures_numbered(logins)
-    runs = f.select("user_id", "ra", F.array("seq").alias("seqs"), F.col("event_time").alias("first_time"),
-                    F.col("event_time").alias("last_time"), F.lit(1).alias("k"))
-    out = runs.where(F.col("k") >= low) if low <= 1 else None
-    step = f.select("user_id", "ra", "seq", "event_time")
-    for k in range(2, high + 1):
-        nxt = lookup(runs.withColumn("want", F.col("ra") + (k - 1)), KEY, "want", step, "ra", "n_")
-        runs = nxt.where(F.col("n_seq").isNotNull()).select(
-            "user_id", "ra", F.concat("seqs", F.array("n_seq")).alias("seqs"), "first_time",
-            F.col("n_event_time").alias("last_time"), F.lit(k).alias("k"),
-        )
-        if k >= low:
-            out = runs if out is None else out.unionByName(runs)
-    return out.select("user_id", "seqs", "first_time", "last_time")
+    failures = _failures_with_previous(logins, high - 1) if high > 1 else logins.where(is_fail()).withColumn("previous", F.array())
+    runs = _runs_up_to(failures, "previous", F.struct("seq", "event_time"), low, high)
+    return runs.select("user_id", F.col("run.seq").alias("seqs"), F.col("run")[0]["event_time"].alias("first_time"), F.col("event_time").alias("last_time"))
 
 
 def pattern_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,20 +227,19 @@ FROM a x JOIN b y ON x.user_id = y.user_id AND (y.event_time > x.event_time OR (
 
 # --- strict and relaxed contiguity -----------------------------------------
 
-def _with_next(logins: DataFrame) -> DataFrame:
-    """Every row with the user's next row (any type) as ``n_*`` columns."""
-    rows = _numbered(logins)
-    nxt = rows.select("user_id", "rn", "seq", "event_time", "is_a", "is_s", "is_b")
-    return lookup(rows.withColumn("want", F.col("rn") + 1), KEY, "want", nxt, "rn", "n_")
+def _right_after_failure(logins: DataFrame) -> DataFrame:
+    """Rows whose previous row of the user (any type) is a failure, given as ``before``."""
+    rows = logins.select("seq", "user_id", "event_time", "event_type")
+    placed = with_previous(rows, KEY, ORDER, F.struct("seq", "event_time", "event_type"))
+    return placed.withColumn("before", F.get("previous", F.lit(0))).where(F.col("before.event_type") == "fail")
 
 
 def pattern_next_from(logins: DataFrame, within: int | None = None) -> DataFrame:
     """``A.next(B)``: a failure whose very next row of the user is a success (optionally within a bound)."""
-    rows = _with_next(logins)
-    cond = F.col("is_a") & F.coalesce(F.col("n_is_s"), F.lit(False))
+    rows = _right_after_failure(logins).where(is_success())
     if within is not None:
-        cond = cond & (F.col("n_event_time") - F.col("event_time") < within)
-    return rows.where(cond).select(*_match("user_id", F.array("seq", "n_seq"), "event_time", "n_event_time"))
+        rows = rows.where(F.col("event_time") - F.col("before.event_time") < within)
+    return rows.select(*_match("user_id", F.array("before.seq", "seq"), "before.event_time", "event_time"))
 
 
 def pattern_next(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +254,8 @@ def pattern_within(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_consecutive_from(logins: DataFrame) -> DataFrame:
     """``times(2).consecutive()``: two adjacent rows of a user that are both failures."""
-    rows = _with_next(logins)
-    return rows.where(F.col("is_a") & F.coalesce(F.col("n_is_a"), F.lit(False))).select(
-        *_match("user_id", F.array("seq", "n_seq"), "event_time", "n_event_time")
-    )
+    rows = _right_after_failure(logins).where(is_fail())
+    return rows.select(*_match("user_id", F.array("before.seq", "seq"), "before.event_time", "event_time"))
 
 
 def pattern_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,41 +308,31 @@ WHERE event_type = 'fail' AND s_seq IS NOT NULL
 """
 
 
-def _loops_then_next(logins: DataFrame, low: int, high: int) -> DataFrame:
-    """Runs of low..high successive failures with the row right after the run's last row.
+def _loops_then_flagged(logins: DataFrame, low: int, high: int) -> DataFrame:
+    """Logins from the flagged address right after a failure, with each run of low..high failures that ends there.
 
-    Adds ``loop_seqs``, ``k``, ``first_time`` and the following row as
-    ``n_*``; the loop skips other rows, the following row is strict.
+    The loop skips other rows between its failures; the login after it is
+    strict.  Adds ``run`` and its length ``k``.
     """
-    rows = _numbered(logins, ra=is_fail())
-    fails = rows.where("is_a")
-    step = fails.select("user_id", "ra", "seq", "event_time", "rn")
-    runs = fails.select(
-        "user_id", "ra", F.array("seq").alias("loop_seqs"), F.col("event_time").alias("first_time"),
-        F.col("rn").alias("last_rn"), F.lit(1).alias("k"),
-    )
-    out = None
-    for k in range(2, high + 1):
-        nxt = lookup(runs.withColumn("want", F.col("ra") + (k - 1)), KEY, "want", step, "ra", "l_")
-        runs = nxt.where(F.col("l_seq").isNotNull()).select(
-            "user_id", "ra", F.concat("loop_seqs", F.array("l_seq")).alias("loop_seqs"), "first_time",
-            F.col("l_rn").alias("last_rn"), F.lit(k).alias("k"),
-        )
-        if k >= low:
-            out = runs if out is None else out.unionByName(runs)
-    after = rows.select("user_id", "rn", "seq", "event_time", "is_a", "is_b")
-    return lookup(out.withColumn("want", F.col("last_rn") + 1), KEY, "want", after, "rn", "n_")
-
-
-def pattern_greedy_from(logins: DataFrame) -> DataFrame:
-    """``A.times(2, 3).greedy().next(B)``: a row fitting both stages stays in the loop while it has room."""
-    runs = _loops_then_next(logins, 2, 3).where(F.coalesce(F.col("n_is_b"), F.lit(False)))
-    runs = runs.where(~((F.col("k") == 2) & F.col("n_is_a")))
+    failures = _failures_with_previous(logins, high - 1).withColumns({"failed": F.lit(True), "earlier": F.col("previous")}).drop("previous")
+    others = logins.where(~F.coalesce(is_fail(), F.lit(False))).select("seq", "user_id", "event_time", "ip", F.lit(False).alias("failed"))
+    rows = with_previous(failures.unionByName(others, allowMissingColumns=True), KEY, ORDER, F.struct("seq", "event_time", "failed", "earlier"))
+    flagged = rows.where(from_flagged_ip()).withColumn("before", F.get("previous", F.lit(0))).where("before.failed")
+    return _runs_up_to(flagged, "before.earlier", F.struct("before.seq", "before.event_time"), low, high)
+
+
+def _loop_match(runs: DataFrame) -> DataFrame:
     return runs.select(
-        "user_id", "loop_seqs", F.col("n_seq").alias("next_seq"), "first_time", F.col("n_event_time").alias("last_time")
+        "user_id", F.col("run.seq").alias("loop_seqs"), F.col("seq").alias("next_seq"),
+        F.col("run")[0]["event_time"].alias("first_time"), F.col("event_time").alias("last_time"),
     )
 
 
+def pattern_greedy_from(logins: DataFrame, low: int = 2, high: int = 3) -> DataFrame:
+    """``A.times(2, 3).greedy().next(B)``: a row fitting both stages stays in the loop while it has room."""
+    return _loop_match(_loops_then_flagged(logins, low, high).where((F.col("k") == high) | ~F.col("failed")))
+
+
 def pattern_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two or three failed logins then, immediately, a login from the flagged address (greedy loop)."""
     return pattern_greedy_from(_logins(spark, data_dir))
@@ -353,10 +340,7 @@ def pattern_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_optional_from(logins: DataFrame) -> DataFrame:
     """``A.times(2, 3).optional().next(B)``: as the loop form without the greedy rule, plus every B alone."""
-    runs = _loops_then_next(logins, 2, 3).where(F.coalesce(F.col("n_is_b"), F.lit(False)))
-    looped = runs.select(
-        "user_id", "loop_seqs", F.col("n_seq").alias("next_seq"), "first_time", F.col("n_event_time").alias("last_time")
-    )
+    looped = _loop_match(_loops_then_flagged(logins, 2, 3))
     alone = logins.where(from_flagged_ip()).select(
         "user_id", F.array().cast("array<bigint>").alias("loop_seqs"), F.col("seq").alias("next_seq"),
         F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"),
@@ -395,19 +379,16 @@ SELECT user_id, []::BIGINT[] AS loop_seqs, seq AS next_seq, event_time AS first_
 def pattern_group_from(logins: DataFrame) -> DataFrame:
     """``begin(A.next(B)).times(2)``: (failure, next-row success) twice, gaps allowed between repeats.
 
-    The second repeat starts at the first failure after the first success,
-    which is the failure numbered one after the first repeat's failure.
+    The second repeat starts at the first failure after the first success.
+    Of a user's rows only failures and the successes right after one matter:
+    a match is a failure, success, failure and success in a row among these.
     """
-    rows = _numbered(logins, ra=F.col("is_a"))
-    pair = lookup(rows.withColumn("want", F.col("rn") + 1), KEY, "want",
-                  rows.select("user_id", "rn", "seq", "event_time", "is_s"), "rn", "n_")
-    pair = pair.where(F.col("is_a") & F.coalesce(F.col("n_is_s"), F.lit(False)))
-    firsts = pair.select("user_id", "ra", "seq", "n_seq", "event_time")
-    repeats = pair.select("user_id", "ra", "seq", "n_seq", "n_event_time")
-    m = lookup(firsts.withColumn("want", F.col("ra") + 1), KEY, "want", repeats, "ra", "r_").where(
-        F.col("r_seq").isNotNull()
-    )
-    return m.select(*_match("user_id", F.array("seq", "n_seq", "r_seq", "r_n_seq"), "event_time", "r_n_event_time"))
+    entered = _right_after_failure(logins).where(is_success()).select("seq", "user_id", "event_time", F.lit(False).alias("failed"))
+    failures = logins.where(is_fail()).select("seq", "user_id", "event_time", F.lit(True).alias("failed"))
+    rows = with_previous(failures.unionByName(entered), KEY, ORDER, F.struct("seq", "event_time", "failed"), 3)
+    # An entry always follows its failure, so only the row before that failure decides.
+    again = rows.where(~F.col("failed") & (F.size("previous") == 3)).withColumn("first", F.col("previous")[2]).where(~F.col("previous")[1]["failed"])
+    return again.select(*_match("user_id", F.concat(F.reverse("previous.seq"), F.array("seq")), "first.event_time", "event_time"))
 
 
 def pattern_group(spark: SparkSession, data_dir: str) -> DataFrame:
