@@ -47,7 +47,10 @@ SCALAR_UDF_SQL = "SELECT seq, sensor_id, CAST(length(sensor_id) AS INTEGER) AS i
 # costs more than it saves for a handful of short output rows.
 @udtf(returnType=StructType([StructField("pos", IntegerType()), StructField("piece", StringType())]), useArrow=False)
 class IdPieces:
-    """Cut a sensor id at every '-': trailing empty pieces dropped, inner ones kept."""
+    """Cut a sensor id at every '-': trailing empty pieces dropped, inner ones kept.
+
+    ``SELECT r.seq, p.pos, p.piece FROM readings r, LATERAL id_pieces(r.sensor_id) p``
+    """
 
     def eval(self, sensor_id: str):
         if sensor_id is None:
@@ -63,15 +66,6 @@ def register_id_pieces(spark: SparkSession, name: str = "id_pieces") -> None:
     spark.udtf.register(name, IdPieces)
 
 
-TABLE_UDF_LATERAL_QUERY = "SELECT r.seq, p.pos, p.piece FROM {readings} r, LATERAL id_pieces(r.sensor_id) p"
-
-
-def table_udf_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sensor id pieces by a registered table function, joined laterally to each reading."""
-    register_id_pieces(spark)
-    return spark.sql(TABLE_UDF_LATERAL_QUERY, readings=read_table(spark, data_dir, "sensor_readings"))
-
-
 @arrow_udtf(
     returnType=StructType(
         [StructField("seq", LongType()), StructField("pos", IntegerType()), StructField("piece", StringType())]
@@ -104,6 +98,15 @@ def register_id_pieces_batch(spark: SparkSession, name: str = "id_pieces_batch")
     spark.udtf.register(name, IdPiecesBatch)
 
 
+TABLE_UDF_BATCH_QUERY = "SELECT seq, pos, piece FROM id_pieces_batch(TABLE(SELECT seq, sensor_id FROM {readings}))"
+
+
+def table_udf_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the pieces of its sensor id, cut by a registered table function that takes whole batches."""
+    register_id_pieces_batch(spark)
+    return spark.sql(TABLE_UDF_BATCH_QUERY, readings=read_table(spark, data_dir, "sensor_readings"))
+
+
 def id_pieces_builtin(readings: DataFrame) -> DataFrame:
     """Built-in twin of the table function: JVM-side split and explode."""
     from eventlens.functions import split_keep_inner

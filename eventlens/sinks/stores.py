@@ -8,21 +8,22 @@ made once per task.  Writing the same final state again changes nothing,
 so a re-run or a retried task is harmless.
 
 Clients are plain objects made by a factory on the executors.  The
-folder-backed clients here keep one JSON file per key; a Redis or
+folder-backed clients here add one file per task to a folder that all
+executors share, and of a key's entries the newest counts; a Redis or
 Elasticsearch client with the same ``set``/``bulk`` calls plugs in the
 same way.
 """
 
 from __future__ import annotations
 
-import base64
-import json
-import os
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.sinks.task_file import TaskFile
+
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """The row with the greatest ``order`` for every ``key`` (as a final upsert state)."""
@@ -31,46 +32,35 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return best.select(key, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
-def _file_name(key: str) -> str:
-    return base64.urlsafe_b64encode(key.encode("utf-8")).decode("ascii") + ".json"
-
-
-def _atomic_write(path: str, text: str) -> None:
-    tmp = f"{path}.tmp-{os.getpid()}"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(text)
-    os.replace(tmp, path)
-
-
 class FolderKeyValueStore:
-    """``SET key value`` into a folder: one file per key, replaced on every write."""
+    """``SET key value`` into a shared folder.
+
+    Entries are only ever added, so a repeated task or run does no harm;
+    readers take each key's newest entry.
+    """
 
     def __init__(self, root: str) -> None:
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+        self.file = TaskFile(root, f"{uuid.uuid4().hex}.jsonl")
 
     def set(self, key: str, value: str) -> None:
-        _atomic_write(os.path.join(self.root, _file_name(key)), json.dumps({"key": key, "value": value}))
+        self.file.write({"key": key, "value": value})
 
     def close(self) -> None:
-        pass
+        self.file.close()
 
 
 class FolderDocumentIndex:
-    """A document index in a folder: ``bulk`` replaces each document by id."""
+    """A document index in a shared folder: ``bulk`` adds documents, of which the newest with an id counts."""
 
     def __init__(self, root: str) -> None:
-        self.root = root
-        self.requests = 0
-        os.makedirs(root, exist_ok=True)
+        self.file = TaskFile(root, f"{uuid.uuid4().hex}.jsonl")
 
     def bulk(self, docs: list[tuple[str, str]]) -> None:
-        self.requests += 1
         for doc_id, body in docs:
-            _atomic_write(os.path.join(self.root, _file_name(doc_id)), json.dumps({"id": doc_id, "doc": body}))
+            self.file.write({"id": doc_id, "doc": body})
 
     def close(self) -> None:
-        pass
+        self.file.close()
 
 
 def upsert_key_values(df: DataFrame, key: str, value_json: str, client_factory: Callable[[], object]) -> None:

@@ -8,8 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventlens.plans import connectors, readings, udfs
+from eventlens.sinks.task_file import TaskFile
 from eventlens.sources.schemas import SENSOR_LINES, SENSOR_READINGS
 from eventlens.sources.text import read_text_files
+from eventlens.sources.topics import FileTopic
 
 ODD = [
     (1, "ws-001-00001", -5, -3, 10),
@@ -44,11 +46,24 @@ def test_latest_per_key_stores(spark):
     assert first == again == [(" a\"b-c", 3, 12), ("WS-001-00001 ", 2, 11), ("ws-001-00001", 4, 13)]
 
 
+def test_a_failed_attempt_leaves_no_file():
+    root = tempfile.mkdtemp(prefix="task-")
+    for text, keep in (("first", True), ("second", True), ("broken", False)):
+        file = TaskFile(root, "part")
+        file.write({"text": text})
+        file.close(keep)
+    assert os.listdir(root) == ["part"]
+    with open(f"{root}/part") as written:
+        assert written.read() == '{"text": "second"}\n'
+
+
 def test_partition_writer_and_json_messages(spark):
     df = _odd(spark).repartition(3)
     out = connectors.custom_partition_sink_from(df, tempfile.mkdtemp(prefix="pw-"))
     assert _rows(out, ["seq", "vc"]) == [(1, -3), (2, None), (3, 2_000_000_000), (4, 4)]
-    msgs = {r.seq: r.value for r in connectors.encode_readings(_odd(spark)).collect()}
+    topic = FileTopic(tempfile.mkdtemp(prefix="topic-"))
+    msgs = {r.seq: r.value for r in connectors.json_topic_export_from(_odd(spark), topic).collect()}
+    assert sorted((r.key, r.value) for r in topic.read(spark).collect()) == sorted((None, value) for value in msgs.values())
     assert msgs[2] == '{"sensor_id":"WS-001-00001 ","ts":7,"arrival_ms":11}'
 
 
