@@ -130,19 +130,48 @@ class _Member:
         return None
 
 
+def _hex_digest(stated: str | None) -> str | None:
+    """A stated digest (``sha1:...``) in bare lower-case hex, whether it is written in hex or in base 32.
+
+    Digests of other kinds than SHA-1 keep their kind in front; one that can't be read is null.
+    """
+    kind, _, text = (stated or "").strip().rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    try:
+        size = hashlib.new(kind).digest_size
+        value = bytes.fromhex(text) if len(text) == 2 * size else base64.b32decode(text.upper() + "=" * (-len(text) % 8))
+    except ValueError:
+        return None
+    if len(value) != size:
+        return None
+    return value.hex() if kind == "sha1" else f"{kind}:{value.hex()}"
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; the first line is not one."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
 def decode_record(content: bytes) -> tuple:
-    """A row of ``RECORDS`` from the content of a member."""
+    """A row of ``RECORDS`` from the content of a member.
+
+    HTTP headers are cut off only where the record is an HTTP message; any
+    other block (extracted text, metadata) is the payload as it stands.
+    """
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    stated = [line.split(b":", 1)[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    kind = fields["WARC-Type"]
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
+    fields = _fields(head)
+    block = rest[: int(fields["content-length"])]
+    kind = fields.get("warc-type", "").lower()
+    http, payload = {}, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http_head, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(http_head)
+    stated = http.get("content-length", "")
     return (
-        fields.get("WARC-Record-ID"), kind, fields.get("WARC-Refers-To"), fields.get("WARC-Target-URI"),
-        base64.b32decode(digest).hex() if digest else None,
-        int(stated[0]) if kind == "revisit" and stated else len(payload),
+        fields.get("warc-record-id"), kind, fields.get("warc-refers-to"), fields.get("warc-target-uri"),
+        _hex_digest(fields.get("warc-payload-digest")),
+        int(stated) if kind == "revisit" and stated.isdecimal() else len(payload),
         None if kind == "revisit" else payload,
     )
 
