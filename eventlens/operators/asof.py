@@ -1,12 +1,9 @@
 """As-of join: attach the latest control row in force at each row's time.
 
-The control side is turned into validity intervals ``[from, to)`` (a
-control is replaced by the next one; among equal times the greatest
-tie-breaker wins).  Intervals are cut at fixed time buckets so the join is
-an equi-join on the bucket plus a range check: each row meets only the
-intervals of its own bucket, never every control.  The interval table is
-broadcast only when its row count is below ``broadcast_rows``; otherwise
-Spark shuffles both sides on the bucket.
+Rows and controls are put on one time line, and every row takes the running
+maximum of the controls before it.  No row is compared with more than one
+control, so the work grows with the number of rows and controls, however
+many controls an hour has.
 """
 
 from __future__ import annotations
@@ -14,45 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import floor_div
 from eventlens.operators.prefix import global_running
 
 
 def asof_join(
-    rows: DataFrame,
-    controls: DataFrame,
-    row_time: str,
-    control_time: str,
-    control_order: str,
-    bucket: int = 3_600_000,
-    broadcast_rows: int = 2_000_000,
+    rows: DataFrame, controls: DataFrame, row_time: str, control_time: str, control_order: str, rows_per_bucket: int = 2_000_000
 ) -> DataFrame:
     """Left as-of join: every row with the control of greatest (time, order) at or before it.
 
     Control columns are added as they are; rows before the first control
-    get nulls.  ``control_time`` and ``control_order`` must be integers.
+    get nulls.  The times and ``control_order`` must be integers without
+    nulls.
     """
-    # The next control's time is the minimum time among later controls: an
-    # exclusive running maximum of -time over the reversed order, computed
-    # with the bucketed global operator (no single-task window).
-    rev = controls.withColumns({"_asof_rt": -F.col(control_time), "_asof_ro": -F.col(control_order)})
-    nxt = global_running(rev, ["_asof_rt", "_asof_ro"], -F.col(control_time), "_asof_neg", how="max", inclusive=False)
-    intervals = nxt.withColumn("_asof_to", -F.col("_asof_neg")).drop("_asof_rt", "_asof_ro", "_asof_neg")
-    hi_row = rows.agg(F.max(row_time)).first()[0]
-    last_bucket = F.lit(0 if hi_row is None else hi_row // bucket)
-    first_b = floor_div(control_time, bucket)
-    end_b = F.when(F.col("_asof_to").isNull(), F.greatest(last_bucket, first_b)).otherwise(
-        floor_div(F.col("_asof_to") - 1, bucket)
+    others = [c for c in controls.columns if c not in (control_time, control_order)]
+    in_force = controls.select(
+        F.col(control_time).cast("long").alias("at"), F.lit(0).alias("side"), F.struct(control_time, control_order, *others).alias("control")
     )
-    cut = intervals.where(F.col("_asof_to").isNull() | (F.col("_asof_to") > F.col(control_time))).withColumn(
-        "_asof_b", F.explode(F.sequence(first_b, F.greatest(end_b, first_b)))
-    )
-    n = cut.count()
-    side = F.broadcast(cut) if n <= broadcast_rows else cut
-    tagged = rows.withColumn("_asof_b", floor_div(row_time, bucket))
-    cond = (
-        (tagged["_asof_b"] == side["_asof_b"])
-        & (tagged[row_time] >= side[control_time])
-        & (side["_asof_to"].isNull() | (tagged[row_time] < side["_asof_to"]))
-    )
-    return tagged.join(side, cond, "left").drop(side["_asof_b"]).drop("_asof_b", "_asof_to")
+    asking = rows.select(F.col(row_time).cast("long").alias("at"), F.lit(1).alias("side"), F.struct(*rows.columns).alias("row"))
+    line = asking.unionByName(in_force, allowMissingColumns=True)
+    # Controls come first at equal times; of several, the running maximum keeps the greatest.
+    latest = global_running(line, ["at", "side"], F.col("control"), "latest", how="max", rows_per_bucket=rows_per_bucket)
+    return latest.where(F.col("side") == 1).select("row.*", *[F.col(f"latest.{c}").alias(c) for c in controls.columns])

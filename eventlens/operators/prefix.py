@@ -49,7 +49,8 @@ def global_running(
     agg = {"sum": F.sum, "max": F.max}[how]
     tagged = _bucketed(df.withColumn("_prefix_value", value), order_cols[0], rows_per_bucket, max_buckets)
     if tagged is None:
-        return df.withColumn(out_col, F.lit(None).cast("long"))
+        empty = F.lit(None).cast("long") if how == "sum" else F.when(F.lit(False), value)
+        return df.withColumn(out_col, empty)
     totals = tagged.groupBy(_BUCKET).agg(agg("_prefix_value").alias("_bucket_total"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, agg("_bucket_total").over(before).alias(_OFFSET))

@@ -87,8 +87,12 @@ def test_pairs_within_strict_gap_and_order(spark):
 def test_asof_join_ties_and_before_first(spark):
     rows = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, 25), (5, 7200000)], "seq long, t long")
     controls = spark.createDataFrame([(1, 10, "1"), (2, 10, "2"), (3, 20, None)], "id long, at long, sw string")
-    got = {r.seq: r.id for r in asof_join(rows, controls, "t", "at", "id", bucket=8).collect()}
-    assert got == {1: None, 2: 2, 3: 2, 4: 3, 5: 3}
+    for size in (1, 3, 100):
+        got = {r.seq: r.id for r in asof_join(rows, controls, "t", "at", "id", rows_per_bucket=size).collect()}
+        assert got == {1: None, 2: 2, 3: 2, 4: 3, 5: 3}
+    assert {r.id for r in asof_join(rows, controls.limit(0), "t", "at", "id").collect()} == {None}
+    empty = asof_join(rows.limit(0), controls.limit(0), "t", "at", "id")
+    assert (empty.columns, empty.collect()) == (["seq", "t", "id", "at", "sw"], [])
 
 
 def test_stray_times_do_not_stretch_the_buckets(spark):
