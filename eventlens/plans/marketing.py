@@ -8,11 +8,8 @@ province or ad costs no more than any other.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from eventlens.functions import floor_div
 from eventlens.operators.running import Running, keyed_running
@@ -21,7 +18,6 @@ from eventlens.sources import read_table
 DAY = 86_400
 DAY_MS = 86_400_000
 BILLING_WAIT = 3_600
-WEEK = 7 * DAY
 
 
 def channel_behavior_counts_from(events: DataFrame) -> DataFrame:
@@ -98,38 +94,25 @@ FROM b ASOF LEFT JOIN t ON b.user_id = t.user_id AND b.at >= t.ts
 
 # --- billing ---------------------------------------------------------------
 
-def _next_billable(times: np.ndarray, wait: int) -> np.ndarray:
-    """For each click the position of the first one that may be billed after it (past the end: none)."""
-    return np.searchsorted(times, times + wait)
-
-
-@F.pandas_udf(ArrayType(StructType([StructField("first", LongType()), StructField("last", LongType())])))
-def _billing_outcomes(times: pd.Series, free_by: pd.Series, wait: pd.Series) -> pd.Series:
+def _billing_outcomes(times: Column, begin: Column, wait: int) -> Column:
     """The last click billed in a block, for each click that could be the first one billed there."""
+    could_be_first = F.slice(times, F.lit(1), F.size(F.filter(times, lambda t: t < begin + wait)) + 1)
 
-    def outcomes(clicks: np.ndarray, by: int, gap: int) -> list[dict]:
-        after = _next_billable(clicks, gap)
-        first = np.arange(min(np.searchsorted(clicks, by) + 1, len(clicks)))
-        last = first
-        while (more := after[last] < len(clicks)).any():
-            last = np.where(more, after[last], last)
-        return [{"first": int(a), "last": int(b)} for a, b in zip(clicks[first], clicks[last])]
+    def last_billed(first: Column) -> Column:
+        return F.aggregate(times, first, lambda last, t: F.when(t >= last + wait, t).otherwise(last))
 
-    return pd.Series([outcomes(*row) for row in zip(times, free_by, wait)])
+    return F.transform(could_be_first, lambda first: F.struct(first.alias("first"), last_billed(first).alias("last")))
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _billed(times: pd.Series, free_from: pd.Series, wait: pd.Series) -> pd.Series:
+def _billed(times: Column, free_from: Column, wait: int) -> Column:
     """The clicks billed in a block if none may be billed before ``free_from``."""
+    start = F.struct(free_from.alias("free"), F.array().cast("array<bigint>").alias("billed"))
 
-    def billed(clicks: np.ndarray, start: int, gap: int) -> list[int]:
-        after, at, out = _next_billable(clicks, gap), np.searchsorted(clicks, start), []
-        while at < len(clicks):
-            out.append(int(clicks[at]))
-            at = after[at]
-        return out
+    def step(state: Column, t: Column) -> Column:
+        taken = F.struct((t + wait).alias("free"), F.concat(state["billed"], F.array(t)).alias("billed"))
+        return F.when(t >= state["free"], taken).otherwise(state)
 
-    return pd.Series([billed(*row) for row in zip(times, free_from, wait)])
+    return F.aggregate(times, start, step, lambda state: state["billed"])
 
 
 def _free_from_per_block(blocks: Column, wait: int) -> Column:
@@ -146,7 +129,7 @@ def _free_from_per_block(blocks: Column, wait: int) -> Column:
     return F.aggregate(blocks, start, step, lambda state: state["starts"])
 
 
-def billable_ad_clicks_from(clicks: DataFrame, wait: int = BILLING_WAIT, block: int = WEEK) -> DataFrame:
+def billable_ad_clicks_from(clicks: DataFrame, wait: int = BILLING_WAIT, block: int = DAY) -> DataFrame:
     """Clicks per ad and UTC day, and how many of them are billed.
 
     After a billed click, a user's clicks on the same ad are free for
@@ -159,10 +142,10 @@ def billable_ad_clicks_from(clicks: DataFrame, wait: int = BILLING_WAIT, block:
     """
     pair = ["user_id", "ad_id"]
     blocks = clicks.groupBy(*pair, floor_div("ts", block).alias("block")).agg(F.sort_array(F.collect_set("ts")).alias("times"))
-    ends = blocks.select(*pair, "block", _billing_outcomes("times", F.col("block") * block + wait, F.lit(wait)).alias("outcomes"))
+    ends = blocks.select(*pair, "block", _billing_outcomes(F.col("times"), F.col("block") * block, wait).alias("outcomes"))
     in_order = ends.groupBy(*pair).agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("blocks"))
     starts = in_order.select(*pair, F.inline(_free_from_per_block(F.col("blocks"), wait)))
-    billed = blocks.join(starts, [*pair, "block"]).select("ad_id", F.explode(_billed("times", "free", F.lit(wait))).alias("ts"), F.lit(1).alias("billed"))
+    billed = blocks.join(starts, [*pair, "block"]).select("ad_id", F.explode(_billed(F.col("times"), F.col("free"), wait)).alias("ts"), F.lit(1).alias("billed"))
     day = F.date_from_unix_date(floor_div("ts", DAY).cast("int")).alias("day")
     rows = clicks.select("ad_id", "ts", F.lit(0).alias("billed")).unionByName(billed)
     return rows.groupBy("ad_id", day).agg(F.count_if(F.col("billed") == 0).alias("clicks"), F.sum("billed").alias("billable"))
