@@ -8,7 +8,7 @@ together account for every input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.running import Running, keyed_running
@@ -86,26 +86,44 @@ RECONCILIATION = {
 }
 
 
-def reconciled(events: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Matched pairs and rows without a partner, told apart by ``output``.
+PAYMENT = "order_id bigint, pay_seq bigint, pay_time bigint"
+RECEIPT = "receipt_seq bigint, receipt_time bigint, pay_channel string"
 
-    Each row is used once: the k-th payment of a transaction id (in seq
-    order) pairs with its k-th receipt.  Both tables are shuffled together
-    by transaction id, once; ranks and pairs come from that partitioning.
-    Receipts without a transaction id match nothing and are not shuffled.
-    """
+
+def has_transaction(rows: DataFrame) -> Column:
+    return F.coalesce(rows["tx_id"] != "", F.lit(False))
+
+
+def receipt_struct() -> Column:
+    return F.struct(F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"), "pay_channel")
+
+
+def transaction_sides(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Payments and receipts with a transaction id as rows of one table, each with ``pay`` or ``receipt`` filled."""
     pay = F.struct("order_id", F.col("seq").alias("pay_seq"), F.col("event_time").alias("pay_time"))
-    receipt = F.struct(F.col("seq").alias("receipt_seq"), F.col("event_time").alias("receipt_time"), "pay_channel")
-    named = F.coalesce(F.col("tx_id") != "", F.lit(False))
-    sides = payments_of(events).select("tx_id", "seq", pay.alias("pay")).unionByName(
-        receipts.where(named).select("tx_id", "seq", receipt.alias("receipt")), allowMissingColumns=True
+    return payments_of(events).select("tx_id", "seq", pay.alias("pay")).unionByName(
+        receipts.where(has_transaction(receipts)).select("tx_id", "seq", receipt_struct().alias("receipt")), allowMissingColumns=True
     )
+
+
+def paired_sides(sides: DataFrame) -> DataFrame:
+    """The k-th payment of a transaction id beside its k-th receipt, in seq order; null where there is none.
+
+    Both sides are shuffled together by transaction id, once; ranks and pairs come from that partitioning.
+    """
     rank = F.row_number().over(Window.partitionBy("tx_id", F.col("pay").isNull()).orderBy("seq"))
-    pairs = sides.repartition("tx_id").withColumn("k", rank).groupBy("tx_id", "k").agg(
+    return sides.repartition("tx_id").withColumn("k", rank).groupBy("tx_id", "k").agg(
         F.max("pay").alias("pay"), F.max("receipt").alias("receipt")
-    )
-    unnamed = receipts.where(~named).select("tx_id", receipt.alias("receipt"))
-    both = pairs.drop("k").unionByName(unnamed, allowMissingColumns=True)
+    ).drop("k")
+
+
+def reconciled(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Matched pairs and rows without a partner, told apart by ``output``.
+
+    Each row is used once.  Receipts without a transaction id match nothing and are not shuffled.
+    """
+    unnamed = receipts.where(~has_transaction(receipts)).select("tx_id", receipt_struct().alias("receipt"))
+    both = paired_sides(transaction_sides(events, receipts)).unionByName(unnamed, allowMissingColumns=True)
     output = F.when(F.col("receipt").isNull(), "unmatched_payments").when(F.col("pay").isNull(), "unmatched_receipts").otherwise("matched")
     return both.select("tx_id", "pay.*", "receipt.*", output.alias("output"))
 
