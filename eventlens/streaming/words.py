@@ -33,10 +33,17 @@ def _publish(table_dir: str):
 def run_word_count(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int = 1000) -> None:
     """Process the files available now, then stop; call again later to resume."""
-    counts = word_counts_stream(spark, source_dir, max_files_per_trigger)
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_publish(table_dir))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    # Spark looks up new files in one task per file, each reporting to the driver, unless told otherwise.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    old = spark.conf.get(listing)
+    spark.conf.set(listing, str(min(int(old), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        counts = word_counts_stream(spark, source_dir, max_files_per_trigger)
+        query = (counts.writeStream.outputMode("complete").foreachBatch(_publish(table_dir))
+                 .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(listing, old)
 
 
 def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:

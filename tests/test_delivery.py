@@ -12,7 +12,7 @@ from eventlens.plans.connectors import DERBY_PROPERTIES
 from eventlens.sinks.writers import jdbc_append, read_jdbc
 from eventlens.sources.text import read_numbered_lines
 from eventlens.sources.topics import ConsumerGroup, PublishedTopic
-from eventlens.streaming.words import read_word_counts
+from eventlens.streaming.words import read_word_counts, run_word_count
 
 
 def test_groups_begin_at_the_latest_message_and_resume(spark):
@@ -67,3 +67,15 @@ def test_line_numbers_do_not_depend_on_byte_ranges(spark, text):
     finally:
         for key, value in zip(sizes, old):
             spark.conf.set(key, value)
+
+
+def test_new_text_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(40):
+        (tmp_path / "in" / f"{i}.txt").write_text(f"all w{i}\n")
+    tracker = spark.sparkContext.statusTracker()
+    seen = {i for i in range(5000) if tracker.getStageInfo(i)}
+    run_word_count(spark, str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "progress"))
+    stages = [tracker.getStageInfo(i) for i in range(5000) if i not in seen]
+    assert max(s.numTasks for s in stages if s) <= 2 * spark.sparkContext.defaultParallelism
+    assert read_word_counts(spark, str(tmp_path / "table")).where("word = 'all'").first().cnt == 40
