@@ -1,6 +1,6 @@
 """Keyed scans as streams: a step function carries each key's state across micro-batches.
 
-``keyed_scan_stream`` groups a stream by key with ``applyInPandasWithState``;
+``keyed_scan_stream`` groups a stream with ``applyInPandasWithState``;
 each micro-batch hands a key's new rows (sorted by the order column) and
 its saved state (a JSON text) to a step function, which returns the output
 rows and the new state.  Spark checkpoints the state, so a restarted query
@@ -13,29 +13,42 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 Step = Callable[[tuple, pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]]
 
 
-def keyed_scan_stream(stream: DataFrame, key: str, order_col: str, step: Step, output_schema: str) -> DataFrame:
-    """Run ``step(key_values, rows, state) -> (output, new_state)`` per key and micro-batch."""
-
-    def apply(key_values, batches, state):
-        rows = pd.concat(list(batches)).sort_values(order_col, kind="stable").reset_index(drop=True)
-        saved = json.loads(state.get[0]) if state.exists else None
-        out, new_state = step(key_values, rows, saved)
-        if new_state is None:
+def keyed_scan_stream(stream: DataFrame, key: str, order_col: str, step: Step, output_schema: str, key_groups: int = 1024) -> DataFrame:
+    """Run ``step(key_values, rows, state) -> (output, new_state)`` per key and micro-batch.
+
+    Spark calls Python once per group of keys, since a call costs more than
+    the few rows that most keys have; a group's states are saved together.
+    A checkpoint fixes ``key_groups``.
+    """
+
+    def apply(_group, batches, state):
+        rows = pd.concat(list(batches)).sort_values(order_col, kind="stable", ignore_index=True)
+        saved = json.loads(state.get[0]) if state.exists else {}
+        outputs = []
+        for value, part in rows.groupby(key, sort=False, dropna=False):
+            value = None if pd.isna(value) else value
+            name = json.dumps(value, default=str)
+            out, new_state = step((value,), part.reset_index(drop=True), saved.pop(name, None))
+            outputs.append(out)
+            if new_state is not None:
+                saved[name] = new_state
+        if saved:
+            state.update((json.dumps(saved),))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((json.dumps(new_state),))
-        yield out
+        yield pd.concat([out for out in outputs if len(out)] or outputs[:1])
 
-    return stream.groupBy(key).applyInPandasWithState(
-        apply, output_schema, "state string", "append", GroupStateTimeout.NoTimeout
-    )
+    grouped = stream.withColumn("_key_group", F.pmod(F.hash(key), F.lit(key_groups))).groupBy("_key_group")
+    return grouped.applyInPandasWithState(apply, output_schema, "state string", "append", GroupStateTimeout.NoTimeout)
 
 
 # --- step functions ------------------------------------------------------------
@@ -62,16 +75,20 @@ def running_mean_step(key, rows, state):
 
 def changelog_step(key, rows, state):
     """Retract the previous total and add the new one for every reading."""
-    rows = rows[rows["vc"].notna()]
-    total = state["total"] if state else None
-    out = []
-    for seq, vc in zip(rows["seq"].tolist(), rows["vc"].astype("int64").tolist()):
-        if total is not None:
-            out.append((seq, key[0], False, total))
-        total = vc if total is None else total + vc
-        out.append((seq, key[0], True, total))
-    new = {"total": total} if total is not None else state
-    return pd.DataFrame(out, columns=["seq", "sensor_id", "is_add", "vc_sum"]), new
+    known = rows["vc"].notna().to_numpy()
+    levels = rows["vc"].to_numpy()[known].astype("int64")
+    if not len(levels):
+        return pd.DataFrame({"seq": [], "sensor_id": [], "is_add": [], "vc_sum": []}), state
+    totals = np.cumsum(np.concatenate([[state["total"] if state else 0], levels]))
+    # The totals before and after each reading take turns; a key's first reading has none to retract.
+    first = 0 if state else 1
+    out = {
+        "seq": np.repeat(rows["seq"].to_numpy()[known], 2)[first:],
+        "sensor_id": key[0],
+        "is_add": np.tile([False, True], len(levels))[first:],
+        "vc_sum": np.column_stack([totals[:-1], totals[1:]]).ravel()[first:],
+    }
+    return pd.DataFrame(out), {"total": int(totals[-1])}
 
 
 def count_tumbling_step(n: int = 5):

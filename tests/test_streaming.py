@@ -83,3 +83,17 @@ def test_stream_whose_first_batches_keep_nothing(spark):
     rows = watermarked.results(spark, work, job).collect()
     assert {(r.item_id, r.cnt, r.rnk) for r in rows} == {(10, 1, 1), (11, 1, 2)}
     assert len(rows) == 24
+
+
+def test_changelog_step_is_fast_for_a_busy_sensor():
+    """A busy sensor's readings are handled as whole columns, also across batches and gaps."""
+    import pandas as pd
+
+    rows = pd.DataFrame({"seq": range(1_000_000), "vc": [1.0, None] * 500_000})
+    began = time.process_time()
+    out, state = keyed.changelog_step(("s",), rows, None)
+    again, state = keyed.changelog_step(("s",), rows[:3], state)
+    assert time.process_time() - began < 0.5
+    assert out.head(3).values.tolist() == [[0, "s", True, 1], [2, "s", False, 1], [2, "s", True, 2]] and len(out) == 999_999
+    assert again.values.tolist() == [[0, "s", False, 500_000], [0, "s", True, 500_001], [2, "s", False, 500_001], [2, "s", True, 500_002]]
+    assert state == {"total": 500_002}
