@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,15 @@ def test_global_running_sum_and_prior_max(spark):
     assert sorted(r.n for r in cnt.collect()) == list(range(1, len(rows) + 1))
 
 
+def test_global_running_bounds_the_rows_of_each_task(spark):
+    """Half of the rows arrive in a tenth of the time, and there are more blocks than shuffle partitions."""
+    at = F.when(F.col("id") < 500, F.col("id")).otherwise(F.col("id") * 9 - 4000)
+    out = global_running(spark.range(1000).select(at.alias("seq")), ["seq"], F.lit(1).cast("long"), "n", rows_per_bucket=50)
+    got = out.withColumn("task", F.spark_partition_id()).collect()
+    assert [r.n for r in sorted(got)] == list(range(1, 1001))
+    assert max(Counter(r.task for r in got).values()) <= 75
+
+
 def test_keyed_running_matches_brute_force(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "seq long, k string, t long, vc int")
